@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from reachlens.operators import audience as aud
 from reachlens.operators import filters, rollups, segments
 from reachlens.operators import sketch_ops
+from reachlens.plans import exact as exact_plans
+from reachlens.plans import incremental, profiles, quality, reports, requests, timeline
+from reachlens.streaming import rollups as stream_rollups
 from reachlens.sources import impression_log as il
 from reachlens.sources import rollup_store, tables
 from reachlens.sources.storage import new_table_path
@@ -303,3 +306,232 @@ def segment_profile_sorted(spark: SparkSession, data_dir: str, ads=None, sites=N
     """An audience's segment profile, sorted by segment for presentation."""
     seg, audience = _profile_inputs(spark, data_dir, ads, sites)
     return aud.segment_profile_sorted(seg, audience)
+
+
+# ---------------------------------------------------------------------------
+# Batch requests
+
+
+
+def _log(spark, data_dir):
+    return tables.impression_log(spark, data_dir)
+
+
+def audience_estimate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and measures of every audience request's ads or sites."""
+    log = _log(spark, data_dir)
+    return requests.audience_estimate_batch(tables.audience_requests(spark, data_dir),
+                                            rollups.activity_rollup(log))
+
+
+def segments_estimate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's segments union from the segment rollup."""
+    log = _log(spark, data_dir)
+    return requests.segments_estimate_batch(tables.audience_requests(spark, data_dir),
+                                            rollups.segment_rollup(log))
+
+
+def segments_estimate_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's segments union from the log, each matching row once."""
+    return requests.segments_estimate_raw_batch(tables.audience_requests(spark, data_dir),
+                                                _log(spark, data_dir))
+
+
+def audience_intersection_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's audience inside the union of its segments, estimated."""
+    log = _log(spark, data_dir)
+    return requests.audience_intersection_batch(
+        tables.audience_requests(spark, data_dir), rollups.activity_rollup(log), rollups.segment_rollup(log))
+
+
+def audience_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's audience against every segment of the stored segment rollup."""
+    log = _log(spark, data_dir)
+    seg = _stored_segments(spark, data_dir, "segment_rollup")
+    return requests.audience_profile_batch(tables.audience_requests(spark, data_dir),
+                                           rollups.activity_rollup(log), seg)
+
+
+def audience_intersection_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact audience, segment reach and overlap per request."""
+    return exact_plans.audience_intersection_exact(tables.audience_requests(spark, data_dir),
+                                                   _log(spark, data_dir))
+
+
+def top_segments_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's ten segments sharing the most cookies with its audience."""
+    return exact_plans.top_segments_per_request(tables.audience_requests(spark, data_dir),
+                                                _log(spark, data_dir))
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests checked against the ad and segment catalogs."""
+    return quality.request_validation(tables.audience_requests(spark, data_dir),
+                                      tables.ad_catalog(spark, data_dir), tables.segment_catalog(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reports
+
+
+def ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach, measures and average frequency of every ad."""
+    return reports.ad_reach(_log(spark, data_dir))
+
+
+def site_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and measures of every site."""
+    return reports.site_reach(_log(spark, data_dir))
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and measures of every catalog campaign."""
+    return reports.campaign_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def advertiser_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and measures of every advertiser."""
+    return reports.advertiser_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def reach_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach by ad and site with every subtotal."""
+    return reports.reach_cube(rollups.activity_rollup(_log(spark, data_dir)))
+
+
+def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach of every taxonomy category."""
+    return reports.category_reach(rollups.segment_rollup(_log(spark, data_dir)),
+                                  tables.segment_catalog(spark, data_dir))
+
+
+def segment_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks and click-through rate of every segment."""
+    return reports.segment_ctr(_log(spark, data_dir))
+
+
+def top_sites_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad's five sites with the most distinct cookies."""
+    return reports.top_sites_by_reach(_log(spark, data_dir))
+
+
+def ad_frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cookies per impression-frequency bucket for every ad."""
+    return reports.ad_frequency_distribution(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Profiles and exact planning tools
+
+
+def _segment_sketches_stored(spark, data_dir):
+    return _stored_segments(spark, data_dir, "segment_rollup")
+
+
+def campaign_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign's audience against every segment."""
+    return profiles.campaign_segment_profile(_log(spark, data_dir), tables.ad_catalog(spark, data_dir),
+                                             _segment_sketches_stored(spark, data_dir))
+
+
+def ad_segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad's audience against every segment."""
+    return profiles.ad_segment_overlap(_log(spark, data_dir), _segment_sketches_stored(spark, data_dir))
+
+
+def segment_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cookies shared by every pair of segments."""
+    return profiles.segment_pair_overlap(_segment_sketches_stored(spark, data_dir))
+
+
+def ad_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience duplication of every two ads of one campaign."""
+    return profiles.ad_pair_overlap(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def exclusive_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog ad's cookies that no other ad of its campaign reached."""
+    return exact_plans.exclusive_ad_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def segment_composition(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+    """Share and affinity index of an audience in every segment."""
+    ads, sites = _audience_params(spark, data_dir, ads, sites)
+    return exact_plans.segment_composition(_log(spark, data_dir), ads, sites)
+
+
+def greedy_segment_selection(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k segments that together cover the most cookies, picked greedily."""
+    new_table_path(spark, "greedy")  # makes sure a checkpoint folder is set
+    return exact_plans.greedy_segment_selection(spark, _log(spark, data_dir), k)
+
+
+def site_reach_curve(spark: SparkSession, data_dir: str, ad: str | None = None) -> DataFrame:
+    """Reach curve of one ad over its sites (default: the busiest ad)."""
+    ad = busiest_ad(spark, data_dir) if ad is None else ad
+    return exact_plans.site_reach_curve(_log(spark, data_dir), ad if ad is not None else "")
+
+
+# ---------------------------------------------------------------------------
+# Time
+
+
+def daily_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and measures of every ad per event day."""
+    return timeline.daily_ad_reach(_log(spark, data_dir))
+
+
+def cumulative_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running reach of every ad by event day."""
+    return timeline.cumulative_ad_reach(_log(spark, data_dir))
+
+
+def rolling_7day_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling reach of every ad."""
+    return timeline.rolling_7day_ad_reach(_log(spark, data_dir))
+
+
+def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-arriving rows per event day."""
+    return timeline.late_arrival_summary(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def unknown_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment names missing from the taxonomy."""
+    return quality.unknown_segments(_log(spark, data_dir), tables.segment_catalog(spark, data_dir))
+
+
+def orphan_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad ids missing from the catalog."""
+    return quality.orphan_ads(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact copies and redeliveries in the log."""
+    return quality.duplicate_rows_report(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Incremental and streaming
+
+
+def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity rollup built by merging each ingest day into a stored table."""
+    path = new_table_path(spark, "incremental_rollup")
+    return incremental.incremental_rollup_merge(spark, _log(spark, data_dir), path)
+
+
+def streaming_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity rollup maintained from the log read as a stream."""
+    path = new_table_path(spark, "streaming_rollup")
+    return stream_rollups.streaming_activity_rollup(spark, tables.table_path(data_dir, "impression_log"), path)
+
+
+def hourly_reach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly reach per ad from the log read as a stream, late rows bounded."""
+    path = new_table_path(spark, "hourly_reach")
+    return stream_rollups.hourly_reach_stream(spark, tables.table_path(data_dir, "impression_log"), path)

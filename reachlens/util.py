@@ -40,3 +40,20 @@ def isin_list(col, values: Iterable[str] | None) -> Column:
     if not vals:
         return F.lit(False)
     return F.coalesce(as_column(col).isin(vals), F.lit(False))
+
+
+def clean_list(col: str) -> Column:
+    """A list column with NULL elements and repeats removed; NULL becomes empty."""
+    return F.coalesce(
+        F.array_distinct(F.filter(F.col(col), lambda x: x.isNotNull())),
+        F.array().cast("array<string>"),
+    )
+
+
+def checked_broadcast(df, max_rows: int):
+    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
+
+    The count is an action: pass a stored or cheaply counted table.  Above
+    the bound the plain DataFrame is returned and Spark picks a shuffled plan.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
