@@ -49,6 +49,29 @@ def _input_partitions(df: DataFrame) -> int:
         return 1
 
 
+def _parallelism(df: DataFrame) -> int:
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return 1
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition an under-split input over every core, by ``key``.
+
+    Sketch building is CPU-bound and runs in the tasks that read the input.
+    A large log arrives in far more splits than there are cores and is left
+    alone; an input read as fewer partitions than the cluster's parallelism
+    (a single large file or row group) would build all its sketches in a few
+    tasks, so it is spread first.  Partitioning by the counted id keeps each
+    id's rows together, so the partial sketches hold disjoint ids.
+    """
+    target = _parallelism(df)
+    if _input_partitions(df) >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def merge_buckets(df: DataFrame, fan_in: int | None = DEFAULT_FAN_IN) -> int:
     """Number of first-level merge buckets for ``df``; 1 means a single level."""
     if not fan_in:
@@ -106,10 +129,8 @@ def activity_rollup(
     Columns ``ad_id, site_id, cookies_sketch, impressions, clicks``.  Segments
     and times are ignored; repeated rows count every time.
     """
-    return sketch_rollup(
-        log.select("ad_id", "site_id", "cookie_id", *MEASURES),
-        ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in,
-    )
+    rows = spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), "cookie_id")
+    return sketch_rollup(rows, ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in)
 
 
 def segment_rollup(
@@ -120,7 +141,8 @@ def segment_rollup(
     Columns ``segment, cookies_sketch, impressions, clicks``.  Ad and site are
     ignored, so a cookie belongs to a segment if any of its rows lists it.
     """
-    pairs = explode_segments(log, ["cookie_id", *MEASURES])
+    rows = spread(log.select("cookie_id", *MEASURES, "segments"), "cookie_id")
+    pairs = explode_segments(rows, ["cookie_id", *MEASURES])
     return sketch_rollup(pairs, ["segment"], lg_k=lg_k, kind=kind, fan_in=fan_in)
 
 
