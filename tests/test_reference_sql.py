@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from reachlens import jobs, sql
@@ -10,14 +12,20 @@ from tests.compare import assert_same, duckdb_rows, spark_rows
 ORDERED = {"segment_profile_sorted"}
 
 
-@pytest.fixture(scope="module")
-def cookie_count(small_dir) -> int:
+FOLDERS = ["sf0.01", "odd"]
+
+
+def _cookie_count(folder: str) -> int:
     """Distinct cookies of the log: an upper bound of any cookie set's size."""
-    return duckdb_rows(small_dir, "SELECT count(DISTINCT cookie_id) FROM impression_log")[1][0][0]
+    return duckdb_rows(folder, "SELECT count(DISTINCT cookie_id) FROM impression_log")[1][0][0]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sql.names())
-def test_matches_reference_sql(spark, small_dir, cookie_count, name):
-    df = getattr(jobs, name)(spark, small_dir)
-    expected = duckdb_rows(small_dir, sql.load(name))
-    assert_same(spark_rows(df), expected, ordered=name in ORDERED, n_bound=cookie_count)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    df = getattr(jobs, name)(spark, data_dir)
+    expected = duckdb_rows(data_dir, sql.load(name))
+    assert_same(spark_rows(df), expected, ordered=name in ORDERED, n_bound=_cookie_count(data_dir))
