@@ -5,6 +5,7 @@ from reachlens.functions.sketches import (
     EMPTY_THETA,
     build_sketch,
     merge_sketches,
+    sketch_difference_size,
     sketch_empty,
     sketch_key,
     sketch_overlap,
@@ -17,6 +18,7 @@ __all__ = [
     "EMPTY_THETA",
     "build_sketch",
     "merge_sketches",
+    "sketch_difference_size",
     "sketch_empty",
     "sketch_key",
     "sketch_overlap",

@@ -111,3 +111,15 @@ def sketch_overlap(a, b) -> Column:
         F.coalesce(as_column(b), sketch_empty()),
     )
     return F.theta_sketch_estimate(inter).cast("bigint")
+
+
+def sketch_difference_size(a, b) -> Column:
+    """Scalar: estimated number of values of Theta sketch ``a`` that are not in ``b``.
+
+    A NULL side counts as the empty sketch.  Never negative.
+    """
+    diff = F.theta_difference(
+        F.coalesce(as_column(a), sketch_empty()),
+        F.coalesce(as_column(b), sketch_empty()),
+    )
+    return F.theta_sketch_estimate(diff).cast("bigint")

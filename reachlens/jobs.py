@@ -283,6 +283,15 @@ def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=No
     )
 
 
+def audience_exclusion(spark: SparkSession, data_dir: str, ads=None, sites=None,
+                       segments=None) -> DataFrame:
+    """Cookies of an ads-or-sites audience outside the union of some segments."""
+    ads, sites = _audience_params(spark, data_dir, ads, sites)
+    segs = _segment_params(spark, data_dir, segments)
+    log = tables.impression_log(spark, data_dir)
+    return aud.audience_exclusion(rollups.activity_rollup(log), rollups.segment_rollup(log), ads, sites, segs)
+
+
 def _profile_inputs(spark, data_dir, ads, sites):
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     log = tables.impression_log(spark, data_dir)
@@ -379,6 +388,11 @@ def ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ad_reach(_log(spark, data_dir))
 
 
+def reach_accuracy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch reach against exact reach for every ad."""
+    return reports.reach_accuracy_audit(_log(spark, data_dir))
+
+
 def site_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and measures of every site."""
     return reports.site_reach(_log(spark, data_dir))

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from reachlens.functions.sketches import (
     DEFAULT_LG_K,
     merge_sketches,
+    sketch_difference_size,
     sketch_overlap,
     sketch_size,
 )
@@ -152,3 +153,19 @@ def segment_profile_sorted(segment_rollup: DataFrame, audience: DataFrame) -> Da
     return segments_intersection(segment_rollup, audience).orderBy(
         F.col("segment").asc_nulls_first()
     )
+
+
+def audience_exclusion(activity: DataFrame, segment_rollup: DataFrame, ads=None, sites=None,
+                       segments=None, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Cookies of an ads-or-sites audience outside the union of some segments.
+
+    One row: ``ads, sites, segments`` echoed, ``reach`` of the audience and
+    ``remaining``, its estimated cookies in none of the segments (a Theta
+    set difference), as a suppression list is sized.
+    """
+    audience = audience_estimate(activity, ads, sites, lg_k)
+    excluded = segments_estimate(segment_rollup, segments, lg_k).select("cookies_sketch").scalar()
+    return audience.select(
+        "ads", "sites", string_array(segments).alias("segments"), "reach",
+        sketch_difference_size("cookies_sketch", excluded).alias("remaining"),
+    )

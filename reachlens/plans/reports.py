@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches, sketch_size
+from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
 from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, exact_rollup, sketch_rollup
 from reachlens.operators.segments import explode_segments
 
@@ -133,3 +133,21 @@ def ad_frequency_distribution(log: DataFrame, cap: int = 10) -> DataFrame:
     bucket = F.when(F.col("freq") <= 0, F.lit(0)).when(F.col("freq") >= cap, F.lit(cap)).otherwise(F.col("freq"))
     return per_cookie.groupBy("ad_id", bucket.cast("int").alias("frequency")).agg(
         F.count("*").cast("bigint").alias("cookies"))
+
+
+def reach_accuracy_audit(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per ad: sketch reach next to the exact distinct cookie count, and their error.
+
+    One grouping computes both: the distinct count is planned in two levels
+    (by ad and cookie, then by ad), carrying the partial sketches along.
+    ``relative_error`` is NULL for an ad without cookies.
+    """
+    per_ad = log.groupBy("ad_id").agg(
+        sketch_size(build_sketch("cookie_id", lg_k)).alias("sketch_reach"),
+        F.count_distinct("cookie_id").cast("bigint").alias("exact_reach"),
+    )
+    error = F.col("sketch_reach") - F.col("exact_reach")
+    return per_ad.select(
+        "ad_id", "sketch_reach", "exact_reach", error.alias("error"),
+        F.when(F.col("exact_reach") > 0, error / F.col("exact_reach")).alias("relative_error"),
+    )

@@ -122,3 +122,25 @@ def test_adding_a_value_never_lowers_results(edges):
     small = _triple(aud.audience_estimate(activity, ["a"], None))
     large = _triple(aud.audience_estimate(activity, ["a"], ["x"]))
     assert all(b >= a for a, b in zip(small, large))
+
+
+def test_audience_exclusion(cohorts):
+    _, activity, seg = cohorts
+    row = aud.audience_exclusion(activity, seg, ["bmw"], None, ["interest:technology", "income:100000"]).first()
+    assert (row["reach"], row["remaining"]) == (300, 100)
+    none = aud.audience_exclusion(activity, seg, ["bmw"], None, None).first()
+    assert none["remaining"] == 300
+
+
+def test_reach_accuracy_audit(spark):
+    from reachlens.plans.reports import reach_accuracy_audit
+    from pyspark.sql import functions as F
+
+    log = spark.range(30_000).select(
+        (F.col("id") % 3).cast("string").alias("ad_id"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 1000).otherwise(F.col("id")).cast("string").alias("cookie_id"))
+    rows = {r["ad_id"]: r for r in reach_accuracy_audit(log).collect()}
+    assert rows["0"]["sketch_reach"] == rows["0"]["exact_reach"] == 1000 and rows["0"]["error"] == 0
+    for ad in ("1", "2"):
+        assert rows[ad]["exact_reach"] == 10_000
+        assert abs(rows[ad]["relative_error"]) <= 0.08
