@@ -42,7 +42,14 @@ DEFAULT_FAN_IN = 64
 _BUCKET = "_merge_bucket"
 
 
-def _input_partitions(df: DataFrame) -> int:
+def input_partitions(df: DataFrame) -> int:
+    """Number of partitions (map tasks) ``df`` is read as.
+
+    Call it on an input that has not been shuffled yet (a scan, possibly
+    filtered, projected or exploded): for such a plan it only lists and
+    splits files.  On a plan that contains a shuffle, adaptive execution
+    would run that shuffle to answer.
+    """
     try:
         return df.rdd.getNumPartitions()
     except Exception:
@@ -56,27 +63,30 @@ def _parallelism(df: DataFrame) -> int:
         return 1
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, partitions: int | None = None) -> tuple[DataFrame, int]:
     """Hash-partition an under-split input over every core, by ``key``.
 
-    Sketch building is CPU-bound and runs in the tasks that read the input.
-    A large log arrives in far more splits than there are cores and is left
-    alone; an input read as fewer partitions than the cluster's parallelism
-    (a single large file or row group) would build all its sketches in a few
-    tasks, so it is spread first.  Partitioning by the counted id keeps each
-    id's rows together, so the partial sketches hold disjoint ids.
+    Returns the DataFrame to aggregate and the number of map tasks that will
+    feed the aggregation.  Sketch building is CPU-bound and runs in the tasks
+    that read the input.  A large log arrives in far more splits than there
+    are cores and is left alone; an input read as fewer partitions than the
+    cluster's parallelism (a single large file or row group) would build all
+    its sketches in a few tasks, so it is spread first.  Partitioning by the
+    counted id keeps each id's rows together, so the partial sketches hold
+    disjoint ids.  ``partitions`` is the input's partition count if known.
     """
+    n = input_partitions(df) if partitions is None else partitions
     target = _parallelism(df)
-    if _input_partitions(df) >= target:
-        return df
-    return df.repartition(target, key)
+    if n >= target:
+        return df, n
+    return df.repartition(target, key), target
 
 
-def merge_buckets(df: DataFrame, fan_in: int | None = DEFAULT_FAN_IN) -> int:
-    """Number of first-level merge buckets for ``df``; 1 means a single level."""
+def merge_buckets(map_tasks: int, fan_in: int | None = DEFAULT_FAN_IN) -> int:
+    """Number of first-level merge buckets for ``map_tasks`` inputs; 1 means one level."""
     if not fan_in:
         return 1
-    return max(1, _input_partitions(df) // fan_in)
+    return max(1, map_tasks // fan_in)
 
 
 def sketch_rollup(
@@ -88,15 +98,20 @@ def sketch_rollup(
     kind: str = THETA,
     fan_in: int | None = DEFAULT_FAN_IN,
     sketch_name: str = "cookies_sketch",
+    map_tasks: int | None = None,
 ) -> DataFrame:
     """Group ``df`` by ``keys`` into a sketch of ``value`` plus sums of ``measures``.
 
     With no keys the result is one global row.  Results do not depend on
     ``fan_in``: it only decides how the merge is spread over tasks.
+    ``map_tasks`` is the number of partitions of ``df`` when the caller
+    knows it; otherwise it is taken from ``df`` when ``fan_in`` is set.
     """
     keys = list(keys)
     sums = [F.sum(m).alias(m) for m in measures]
-    buckets = merge_buckets(df, fan_in)
+    if fan_in and map_tasks is None:
+        map_tasks = input_partitions(df)
+    buckets = merge_buckets(map_tasks or 1, fan_in)
     if buckets <= 1:
         return df.groupBy(*keys).agg(
             build_sketch(value, lg_k, kind).alias(sketch_name), *sums
@@ -129,8 +144,8 @@ def activity_rollup(
     Columns ``ad_id, site_id, cookies_sketch, impressions, clicks``.  Segments
     and times are ignored; repeated rows count every time.
     """
-    rows = spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), "cookie_id")
-    return sketch_rollup(rows, ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in)
+    rows, tasks = spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), "cookie_id")
+    return sketch_rollup(rows, ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks)
 
 
 def segment_rollup(
@@ -141,9 +156,9 @@ def segment_rollup(
     Columns ``segment, cookies_sketch, impressions, clicks``.  Ad and site are
     ignored, so a cookie belongs to a segment if any of its rows lists it.
     """
-    rows = spread(log.select("cookie_id", *MEASURES, "segments"), "cookie_id")
+    rows, tasks = spread(log.select("cookie_id", *MEASURES, "segments"), "cookie_id")
     pairs = explode_segments(rows, ["cookie_id", *MEASURES])
-    return sketch_rollup(pairs, ["segment"], lg_k=lg_k, kind=kind, fan_in=fan_in)
+    return sketch_rollup(pairs, ["segment"], lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks)
 
 
 def exact_rollup(df: DataFrame, keys: Sequence[str], value: str = "cookie_id",

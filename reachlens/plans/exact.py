@@ -6,8 +6,9 @@ memberships rather than sketches:
 - ``(key, cookie)`` pairs, de-duplicated map-side before any shuffle, so a
   cookie with millions of rows adds one pair per key;
 - each cookie's segment set, one row per cookie.  Joining audience pairs to
-  it is one-to-one, and cookies sharing a segment set are counted together
-  before the set is expanded, so no join ever emits all pairs of a group.
+  it is one-to-one, and the set is expanded afterwards row by row, with the
+  per-(key, segment) counts pre-aggregated in the same task, so no join ever
+  emits all pairs of a group.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ def cookie_segment_sets(log: DataFrame) -> DataFrame:
     A set is bounded by the segment vocabulary, whatever the cookie's volume;
     the partial aggregation runs map-side.
     """
-    pairs = cookie_segment_pairs(log)
-    return pairs.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
+    listed = log.select("cookie_id", F.explode("segments").alias("segment")).filter(
+        F.col("cookie_id").isNotNull() & F.col("segment").isNotNull())
+    return listed.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
 
 
 def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
@@ -97,9 +99,8 @@ def top_segments_per_request(requests: DataFrame, log: DataFrame, top: int = 10)
     """
     req = clean_requests(requests)
     members = request_cookies(req, log).join(cookie_segment_sets(log), "cookie_id")
-    by_set = members.groupBy("request_id", "segment_set").agg(F.count("*").alias("cookies"))
-    overlaps = by_set.select("request_id", "cookies", F.explode("segment_set").alias("segment")).groupBy(
-        "request_id", "segment").agg(F.sum("cookies").cast("bigint").alias("overlap"))
+    overlaps = members.select("request_id", F.explode("segment_set").alias("segment")).groupBy(
+        "request_id", "segment").agg(F.count("*").cast("bigint").alias("overlap"))
     order = Window.partitionBy("request_id").orderBy(F.desc("overlap"), F.asc("segment"))
     ranked = overlaps.filter(F.col("overlap") > 0).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= top).select(
