@@ -28,7 +28,7 @@ from reachlens.plans import incremental, profiles, quality, reports, requests, t
 from reachlens.streaming import rollups as stream_rollups
 from reachlens.sources import impression_log as il
 from reachlens.sources import rollup_store, tables
-from reachlens.sources.storage import new_table_path
+from reachlens.sources.storage import new_table_path, storage_root
 from reachlens.util import as_list
 
 # ---------------------------------------------------------------------------
@@ -236,6 +236,16 @@ def sketch_overlap(spark: SparkSession, data_dir: str, segment: str | None = Non
     return sketch_ops.sketch_overlaps(activity, one)
 
 
+def sketch_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad-and-site groups without any non-NULL cookie: their sketch is the empty sketch.
+
+    ``is_empty`` compares the stored bytes with the empty sketch literal, the
+    identity of union used to fill missing sketches after outer joins.
+    """
+    activity = rollups.with_reach(rollups.activity_rollup(tables.impression_log(spark, data_dir)))
+    return sketch_ops.empty_sketch_rows(activity)
+
+
 def sketch_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct campaigns per ad format, counted by the ids' string form."""
     built = sketch_ops.sketch_build(tables.ad_catalog(spark, data_dir), "ad_format", "campaign_id")
@@ -259,11 +269,21 @@ def audience_estimate_raw(spark: SparkSession, data_dir: str, ads=None, sites=No
     return aud.audience_estimate_raw(tables.impression_log(spark, data_dir), ads, sites)
 
 
+def _wanted_segment_rollup(spark: SparkSession, data_dir: str, segs: list[str]) -> DataFrame:
+    """Segment rollup rows of the wanted segments, built only from rows listing one.
+
+    Every (row, element) pair of a wanted segment comes from a row listing
+    it, so pre-filtering the log leaves those rollup rows unchanged while the
+    explode and the sketches skip every other row.
+    """
+    log = filters.filter_any_segment(tables.impression_log(spark, data_dir), segs)
+    return rollups.segment_rollup(log)
+
+
 def segments_estimate(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
     """Union of some segments from the segment rollup, measures once per segment."""
     segs = _segment_params(spark, data_dir, segments)
-    seg = rollups.segment_rollup(tables.impression_log(spark, data_dir))
-    return aud.segments_estimate(seg, segs)
+    return aud.segments_estimate(_wanted_segment_rollup(spark, data_dir, segs), segs)
 
 
 def segments_estimate_raw(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
@@ -279,7 +299,7 @@ def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=No
     segs = _segment_params(spark, data_dir, segments)
     log = tables.impression_log(spark, data_dir)
     return aud.audience_intersection(
-        rollups.activity_rollup(log), rollups.segment_rollup(log), ads, sites, segs
+        rollups.activity_rollup(log), _wanted_segment_rollup(spark, data_dir, segs), ads, sites, segs
     )
 
 
@@ -289,7 +309,8 @@ def audience_exclusion(spark: SparkSession, data_dir: str, ads=None, sites=None,
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
     log = tables.impression_log(spark, data_dir)
-    return aud.audience_exclusion(rollups.activity_rollup(log), rollups.segment_rollup(log), ads, sites, segs)
+    return aud.audience_exclusion(rollups.activity_rollup(log), _wanted_segment_rollup(spark, data_dir, segs),
+                                  ads, sites, segs)
 
 
 def _profile_inputs(spark, data_dir, ads, sites):
@@ -476,7 +497,7 @@ def segment_composition(spark: SparkSession, data_dir: str, ads=None, sites=None
 
 def greedy_segment_selection(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k segments that together cover the most cookies, picked greedily."""
-    new_table_path(spark, "greedy")  # makes sure a checkpoint folder is set
+    storage_root(spark)
     return exact_plans.greedy_segment_selection(spark, _log(spark, data_dir), k)
 
 

@@ -14,6 +14,7 @@ from reachlens.functions.sketches import (
     DEFAULT_LG_K,
     THETA,
     merge_sketches,
+    sketch_empty,
     sketch_overlap,
     sketch_size,
 )
@@ -64,3 +65,14 @@ def sketch_overlaps(rollup: DataFrame, other: DataFrame, keys=("ad_id", "site_id
     merged = other.agg(merge_sketches("cookies_sketch", lg_k).alias("cookies_sketch"))
     sketch = merged.select("cookies_sketch").scalar()
     return rollup.select(*keys, sketch_overlap("cookies_sketch", sketch).alias("overlap"))
+
+
+def empty_sketch_rows(rollup: DataFrame, keys=("ad_id", "site_id")) -> DataFrame:
+    """Rollup rows whose group holds no id, with ``is_empty`` and ``reach`` (0).
+
+    Such a group's sketch is the empty sketch, never NULL; merging it into any
+    other sketch changes nothing.
+    """
+    is_empty = F.col("cookies_sketch") == sketch_empty()
+    return rollup.filter(F.col("reach") == 0).select(
+        *keys, is_empty.alias("is_empty"), "reach")

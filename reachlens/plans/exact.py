@@ -54,10 +54,10 @@ def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def _sets_matching(sets: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def _sets_matching(sets: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each (wanted key, segment set) pair once when they share a segment.
 
-    ``sets`` has ``segment_set`` and a count; ``wanted`` has ``key``, a
+    ``sets`` has ``segment_set`` and a count; ``wanted`` has a key, a
     ``wanted`` list and one exploded ``segment``.  A set joins through each
     shared segment and is kept only through the smallest one.
     """
@@ -79,7 +79,7 @@ def audience_intersection_exact(requests: DataFrame, log: DataFrame) -> DataFram
     )
     set_sizes = sets.groupBy("segment_set").agg(F.count("*").alias("cookies"))
     wanted = req.select("request_id", F.col("segments").alias("wanted"), F.explode("segments").alias("segment"))
-    reach = _sets_matching(set_sizes, wanted, "request_id").groupBy("request_id").agg(
+    reach = _sets_matching(set_sizes, wanted).groupBy("request_id").agg(
         F.sum("cookies").alias("segment_reach"))
     zero = F.lit(0).cast("bigint")
     rows = (

@@ -10,17 +10,24 @@ the log, so rewriting it per day stays cheap.
 Every applied day is recorded in the table's ledger, so applying a day twice
 changes nothing and a run stopped mid-day resumes at the first unapplied day.
 Days may be applied in any order; the result equals the one-shot rollup.
+
+A run first stages the unapplied days in one pass over the log: the rollup
+of every (ingest day, ad, site), written partitioned by day.  Each day's
+merge then reads only its own staged partition, never the log again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches
-from reachlens.operators.rollups import MEASURES, activity_rollup, with_reach
+from reachlens.operators.rollups import MEASURES, activity_rollup, sketch_rollup, spread, with_reach
 from reachlens.sources import schemas, versioned
 from reachlens.plans.timeline import MICROS_PER_DAY, utc_day
 
@@ -59,12 +66,42 @@ def day_rows(log: DataFrame, day: dt.date) -> DataFrame:
     return log.filter((F.col("ingest_time") >= lo) & (F.col("ingest_time") < hi))
 
 
+def stage_days(spark: SparkSession, log: DataFrame, table_path: str, days: list[dt.date],
+               lg_k: int = DEFAULT_LG_K) -> str:
+    """Roll up the given ingest days in one pass; returns the staged folder.
+
+    The staged table holds one row per (ingest_day, ad_id, site_id), stored
+    partitioned by ``ingest_day``.  Each run stages into a fresh folder.
+    """
+    path = os.path.join(table_path, "staging", uuid.uuid4().hex)
+    rows = log.select("ad_id", "site_id", "cookie_id", *MEASURES, utc_day("ingest_time").alias("ingest_day"))
+    rows = rows.filter(F.col("ingest_day").isin(days))
+    rows, tasks = spread(rows, "cookie_id")
+    staged = sketch_rollup(rows, ["ingest_day", "ad_id", "site_id"], lg_k=lg_k, map_tasks=tasks)
+    staged.write.mode("errorifexists").partitionBy("ingest_day").parquet(path)
+    return path
+
+
+def staged_day(spark: SparkSession, staged_path: str, day: dt.date) -> DataFrame:
+    """The staged rollup of one day, read from its own partition folder only.
+
+    A day without rows has no folder and gives an empty rollup.
+    """
+    folder = os.path.join(staged_path, f"ingest_day={day.isoformat()}")
+    try:
+        return spark.read.schema(schemas.ACTIVITY_LOG).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.ACTIVITY_LOG)
+
+
 def apply_day(spark: SparkSession, log: DataFrame, table_path: str, day: dt.date,
-              lg_k: int = DEFAULT_LG_K, done: list | None = None):
+              lg_k: int = DEFAULT_LG_K, done: list | None = None, staged_path: str | None = None):
     """Merge one ingest day into the stored rollup.
 
     Returns the new ledger commit, or None when the day was applied already.
     ``done`` is the ledger as the caller last read it; it is re-read if None.
+    ``staged_path`` is a folder from ``stage_days`` holding the day; without
+    it the day's rows are read from the log.
     """
     done = versioned.commits(spark, table_path) if done is None else done
     tag = day.isoformat()
@@ -73,7 +110,11 @@ def apply_day(spark: SparkSession, log: DataFrame, table_path: str, day: dt.date
     seq = (done[-1].seq + 1) if done else 1
     previous = [c.version for c in done if c.version]
     current = (spark.read.schema(schemas.ACTIVITY_LOG).parquet(previous[-1]) if previous else None)
-    merged = merge_rollups(current, activity_rollup(day_rows(log, day), lg_k=lg_k), lg_k)
+    if staged_path is None:
+        delta = activity_rollup(day_rows(log, day), lg_k=lg_k)
+    else:
+        delta = staged_day(spark, staged_path, day)
+    merged = merge_rollups(current, delta, lg_k)
     version = versioned.write_version(merged, table_path, seq)
     versioned.commit(spark, table_path, seq, tag, version)
     return versioned.Commit(seq, tag, version, None, None)
@@ -83,8 +124,11 @@ def incremental_rollup_merge(spark: SparkSession, log: DataFrame, table_path: st
                              days: list[dt.date] | None = None, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Apply every ingest day (or ``days``) not yet applied, then return the stored rollup."""
     done = versioned.commits(spark, table_path)
-    for day in (ingest_days(log) if days is None else days):
-        added = apply_day(spark, log, table_path, day, lg_k, done)
+    applied = {c.tag for c in done}
+    todo = [d for d in (ingest_days(log) if days is None else days) if d.isoformat() not in applied]
+    staged = stage_days(spark, log, table_path, todo, lg_k) if todo else None
+    for day in todo:
+        added = apply_day(spark, log, table_path, day, lg_k, done, staged)
         if added is not None:
             done = done + [added]
     result = read_rollup(spark, table_path)

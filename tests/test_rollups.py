@@ -84,3 +84,10 @@ def test_stored_rollup_round_trip(spark):
     seg_path = os.path.join(os.path.dirname(path), "segments")
     rollup_store.write_segment_log(rollups.segment_rollup(log), seg_path)
     assert _triples(rollup_store.read_segment_log(spark, seg_path), ["segment"])[("s",)] == (2, 11, 1)
+
+
+def test_groups_without_cookies_hold_the_empty_sketch(spark):
+    from reachlens.operators.sketch_ops import empty_sketch_rows
+
+    rows = empty_sketch_rows(rollups.with_reach(rollups.activity_rollup(edge_cases(spark)))).collect()
+    assert [(r["ad_id"], r["site_id"], r["is_empty"], r["reach"]) for r in rows] == [("b", "x", True, 0)]
