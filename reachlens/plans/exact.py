@@ -43,15 +43,24 @@ def cookie_segment_sets(log: DataFrame) -> DataFrame:
 
 
 def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct ``(request_id, cookie_id)``: the exact audience of every request."""
-    by_ad = req.select("request_id", F.explode("ads").alias("ad_id")).join(key_cookies(log, "ad_id"), "ad_id")
-    by_site = req.select("request_id", F.explode("sites").alias("site_id")).join(
-        key_cookies(log, "site_id"), "site_id")
-    return (
-        by_ad.select("request_id", "cookie_id")
-        .unionByName(by_site.select("request_id", "cookie_id"))
-        .distinct()
+    """Distinct ``(request_id, cookie_id)``: the exact audience of every request.
+
+    One scan keys each log row by its ad and by its site; distinct
+    (kind, key, cookie) triples are joined to the requests' exploded lists.
+    """
+    keyed = log.select(
+        "cookie_id",
+        F.explode(F.array(
+            F.struct(F.lit("ad").alias("kind"), F.col("ad_id").alias("key")),
+            F.struct(F.lit("site").alias("kind"), F.col("site_id").alias("key")),
+        )).alias("k"),
+    ).select("k.kind", "k.key", "cookie_id").filter(
+        F.col("key").isNotNull() & F.col("cookie_id").isNotNull()).distinct()
+    wanted = (
+        req.select("request_id", F.lit("ad").alias("kind"), F.explode("ads").alias("key"))
+        .unionByName(req.select("request_id", F.lit("site").alias("kind"), F.explode("sites").alias("key")))
     )
+    return keyed.join(wanted, ["kind", "key"]).select("request_id", "cookie_id").distinct()
 
 
 def _sets_matching(sets: DataFrame, wanted: DataFrame) -> DataFrame:

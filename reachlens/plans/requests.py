@@ -43,19 +43,28 @@ def _seeds(req: DataFrame, extra: dict | None = None) -> DataFrame:
 def audience_matches(req: DataFrame, activity: DataFrame) -> DataFrame:
     """Activity rollup rows of each request's audience, each (request, row) once.
 
-    Rows matched by ad come from the join on ``ad_id``; rows matched by site
-    come from the join on ``site_id`` minus those whose ad is also listed, so
-    a row matching both lists is not counted twice.
+    Every rollup row is keyed twice, by its ad and by its site, and joined to
+    the requests' exploded ads and sites on (kind, key): one scan and one
+    aggregation of the rollup serve both lists.  A row reached through its
+    site is dropped when its ad is also listed, so a row matching both lists
+    counts once.
     """
     rollup = activity.select("ad_id", "site_id", "cookies_sketch", *MEASURES)
-    by_ad = req.select("request_id", F.explode("ads").alias("ad_id")).join(rollup, "ad_id")
-    by_site = (
-        req.select("request_id", "ads", F.explode("sites").alias("site_id"))
-        .join(rollup, "site_id")
-        .filter(~F.coalesce(F.array_contains("ads", F.col("ad_id")), F.lit(False)))
+    keyed = rollup.select(
+        "*",
+        F.explode(F.array(
+            F.struct(F.lit("ad").alias("kind"), F.col("ad_id").alias("key")),
+            F.struct(F.lit("site").alias("kind"), F.col("site_id").alias("key")),
+        )).alias("k"),
+    ).select("ad_id", "cookies_sketch", *MEASURES, "k.kind", "k.key")
+    wanted = (
+        req.select("request_id", "ads", F.lit("ad").alias("kind"), F.explode("ads").alias("key"))
+        .unionByName(req.select("request_id", "ads", F.lit("site").alias("kind"), F.explode("sites").alias("key")))
     )
-    cols = ["request_id", "cookies_sketch", *MEASURES]
-    return by_ad.select(*cols).unionByName(by_site.select(*cols))
+    matched = keyed.join(wanted, ["kind", "key"]).filter(
+        (F.col("kind") == "ad") | ~F.coalesce(F.array_contains("ads", F.col("ad_id")), F.lit(False))
+    )
+    return matched.select("request_id", "cookies_sketch", *MEASURES)
 
 
 def segment_matches(req: DataFrame, segment_rollup: DataFrame) -> DataFrame:
@@ -166,7 +175,12 @@ def profile(audiences: DataFrame, key: str, segment_sketches: DataFrame,
     """
     segs = checked_broadcast(segment_sketches.select("segment", F.col("cookies_sketch").alias("s")),
                              max_segments)
-    pairs = audiences.select(key, F.col("cookies_sketch").alias("a")).crossJoin(segs)
+    # The product's cost grows with its output, not with the bytes of the
+    # audience side, so that side is spread over every core by its key
+    # rather than left in the few partitions its size would suggest.
+    cores = audiences.sparkSession.sparkContext.defaultParallelism
+    spread_audiences = audiences.select(key, F.col("cookies_sketch").alias("a")).repartition(cores, key)
+    pairs = spread_audiences.crossJoin(segs)
     return pairs.select(key, "segment", sketch_overlap("a", "s").alias("overlap"))
 
 
