@@ -71,17 +71,18 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def ingest(spark: SparkSession, source_path: str, target_path: str) -> None:
+def ingest(spark: SparkSession, source_path: str, target_path: str, mode: str = "errorifexists") -> None:
     """Load raw log files and split them into curated and quarantined rows.
 
     One pass over the input: every row is written once under ``target_path``,
     partitioned by ``reason`` (``valid`` for curated rows).  ``curated`` and
     ``quarantine`` read the two sides back with partition pruning, so each
-    input row lands in exactly one of them.
+    input row lands in exactly one of them.  An existing ``target_path`` is
+    refused unless another save ``mode`` is passed.
     """
     raw = spark.read.schema(schemas.IMPRESSION_LOG_TIMED).parquet(source_path)
     staged = raw.withColumn("reason", F.coalesce(quarantine_reason(), F.lit(VALID)))
-    staged.write.mode("overwrite").partitionBy("reason").parquet(target_path)
+    staged.write.mode(mode).partitionBy("reason").parquet(target_path)
 
 
 def _ingested(spark: SparkSession, target_path: str) -> DataFrame:
