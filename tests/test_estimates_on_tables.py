@@ -41,3 +41,18 @@ def test_greedy_selection_matches_brute_force(spark, tiny_dir):
         expect.append((step, seg, added, len(covered)))
     got = [tuple(r) for r in jobs.greedy_segment_selection(spark, tiny_dir).collect()]
     assert got == expect
+
+
+def test_rollup_accuracy_at_larger_scale(spark, data_root):
+    """At sf0.1 most segments hold far more than 2,048 cookies, so reach is estimated."""
+    import os
+
+    big = os.path.join(data_root, "sf0.1")
+    exact = {r[0]: r[1] for r in duckdb_rows(big, """
+        SELECT s, count(DISTINCT cookie_id) FROM (SELECT cookie_id, unnest(segments) AS s FROM impression_log)
+        GROUP BY s""")[1]}
+    got = {r["segment"]: r["reach"] for r in jobs.segment_rollup(spark, big).collect()}
+    assert set(got) == set(exact)
+    assert max(exact.values()) > 2048
+    for seg, true in exact.items():
+        assert abs(got[seg] - true) <= 0.08 * true + 1, seg
