@@ -56,3 +56,14 @@ def test_rollup_accuracy_at_larger_scale(spark, data_root):
     assert max(exact.values()) > 2048
     for seg, true in exact.items():
         assert abs(got[seg] - true) <= 0.08 * true + 1, seg
+
+
+def test_stored_sketches_still_merge(spark, small_dir):
+    from reachlens.functions.sketches import merge_sketches, sketch_size
+
+    stored = jobs.activity_log_read(spark, small_dir)
+    union = stored.agg(sketch_size(merge_sketches("cookies_sketch"))).first()[0]
+    true = duckdb_rows(small_dir, "SELECT count(DISTINCT cookie_id) FROM impression_log")[1][0][0]
+    assert abs(union - true) <= 0.08 * true
+    sizes = {(r["ad_id"], r["site_id"]): r["reach"] for r in jobs.sketch_size(spark, small_dir).collect()}
+    assert sizes == {(r["ad_id"], r["site_id"]): r["reach"] for r in stored.collect()}
