@@ -129,7 +129,7 @@ def filter_any_segment(spark: SparkSession, data_dir: str, segments=None) -> Dat
 def filter_segments(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
     """Segment rollup rows of the listed segments."""
     segs = _segment_params(spark, data_dir, segments)
-    seg = rollups.with_reach(rollups.segment_rollup(tables.impression_log(spark, data_dir)))
+    seg = rollups.with_reach(_wanted_segment_rollup(spark, data_dir, segs))
     return filters.filter_segments(seg, segs)
 
 
@@ -232,7 +232,8 @@ def sketch_overlap(spark: SparkSession, data_dir: str, segment: str | None = Non
     seg = first_catalog_segment(spark, data_dir) if segment is None else segment
     log = tables.impression_log(spark, data_dir)
     activity = rollups.activity_rollup(log)
-    one = filters.filter_segments(aud.segment_sketches(log), [seg] if seg is not None else [])
+    wanted = [seg] if seg is not None else []
+    one = filters.filter_segments(aud.segment_sketches(filters.filter_any_segment(log, wanted)), wanted)
     return sketch_ops.sketch_overlaps(activity, one)
 
 
