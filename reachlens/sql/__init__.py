@@ -19,7 +19,7 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of one query."""
+    """The SQL stating what one query computes."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

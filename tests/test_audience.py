@@ -1,4 +1,4 @@
-"""Audience queries on both paths: the reference's expectations and edge cases."""
+"""Audience queries on both paths: hand-derived expectations and edge cases."""
 
 from __future__ import annotations
 

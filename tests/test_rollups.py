@@ -1,4 +1,4 @@
-"""Rollups: the reference's expectations, edge cases and stored round trips."""
+"""Rollups: hand-derived expectations, edge cases and stored round trips."""
 
 from __future__ import annotations
 
