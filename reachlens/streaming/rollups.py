@@ -1,11 +1,13 @@
 """Streaming rollups: the activity rollup and hourly reach, kept as stored tables.
 
 Both jobs read the log as a file stream under its fixed schema, with progress
-in a Structured Streaming checkpoint.  Each micro-batch is merged into a
-versioned table (see ``reachlens.sources.versioned``) whose ledger records
-the batch id, so a batch replayed after a restart is skipped: no row is lost
-and none is counted twice.  No aggregate state lives in the streaming state
-store; the stored rollup is the state, and it is bounded by the keys.
+in a Structured Streaming checkpoint, and write to a versioned table (see
+``reachlens.sources.versioned``) whose ledger records the batch id, so a batch
+replayed after a restart is skipped: no row is lost and none is counted twice.
+
+The activity rollup is a streaming aggregation: the per-key sketches and sums
+live in the state store of the checkpoint, and in update mode each batch
+emits only the keys it changed, which replace their rows in the stored table.
 
 Hourly reach closes windows on the arrival clock.  A row counts in the UTC
 clock hour of its ``event_time`` only if its ``ingest_time`` is before the
@@ -23,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
-from reachlens.operators.rollups import MEASURES, activity_rollup, with_reach
-from reachlens.plans.incremental import merge_rollups, read_rollup
+from reachlens.operators.rollups import MEASURES, with_reach
+from reachlens.plans.incremental import read_rollup
 from reachlens.plans.timeline import MICROS_PER_HOUR
 from reachlens.sources import schemas, versioned
 
@@ -47,24 +49,36 @@ def log_stream(spark: SparkSession, source_path: str, max_files_per_trigger: int
     return reader.parquet(source_path)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, timeout: float | None = None):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True, timeout: float | None = None,
+         output_mode: str = "append"):
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     query.awaitTermination(timeout)
     return query
 
 
-def merge_activity_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
-                         lg_k: int = DEFAULT_LG_K) -> None:
-    """Merge one micro-batch into the stored activity rollup, once per batch id."""
+def upsert_changed_keys(spark: SparkSession, changed: DataFrame, batch_id: int, table_path: str) -> None:
+    """Replace the stored rows of the keys a batch changed, once per batch id.
+
+    ``changed`` holds the full current state of each changed (ad_id, site_id);
+    keys match NULL to NULL.
+    """
     done = versioned.commits(spark, table_path)
     tag = f"batch-{batch_id}"
     if any(c.tag == tag for c in done):
         return
     seq = (done[-1].seq + 1) if done else 1
-    merged = merge_rollups(read_rollup(spark, table_path), activity_rollup(batch, lg_k=lg_k), lg_k)
-    version = versioned.write_version(merged, table_path, seq)
+    cols = ["ad_id", "site_id", "cookies_sketch", *MEASURES]
+    rows = changed.select(*cols)
+    previous = [c.version for c in done if c.version]
+    if previous:
+        current = spark.read.schema(schemas.ACTIVITY_LOG).parquet(previous[-1])
+        keys = rows.select(F.col("ad_id").alias("k_ad"), F.col("site_id").alias("k_site"))
+        same_key = current["ad_id"].eqNullSafe(keys["k_ad"]) & current["site_id"].eqNullSafe(keys["k_site"])
+        rows = current.join(keys, same_key, "left_anti").select(*cols).unionByName(rows)
+    version = versioned.write_version(rows, table_path, seq)
     versioned.commit(spark, table_path, seq, tag, version)
 
 
@@ -74,13 +88,16 @@ def streaming_activity_rollup(spark: SparkSession, source_path: str, table_path:
     """Consume the log stream into the stored activity rollup; return the rollup.
 
     With ``available_now`` the job processes what is there and stops, and a
-    later call resumes from the checkpoint.
+    later call resumes from the checkpoint, state included.
     """
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        merge_activity_batch(spark, batch, batch_id, table_path, lg_k)
+    stream = log_stream(spark, source_path, max_files_per_trigger)
+    state = stream.groupBy("ad_id", "site_id").agg(
+        build_sketch("cookie_id", lg_k).alias("cookies_sketch"), *[F.sum(m).alias(m) for m in MEASURES])
 
-    _run(log_stream(spark, source_path, max_files_per_trigger), handler,
-         os.path.join(table_path, "_checkpoint"), available_now)
+    def handler(changed: DataFrame, batch_id: int) -> None:
+        upsert_changed_keys(spark, changed, batch_id, table_path)
+
+    _run(state, handler, os.path.join(table_path, "_checkpoint"), available_now, output_mode="update")
     result = read_rollup(spark, table_path)
     if result is None:
         return with_reach(spark.createDataFrame([], schemas.ACTIVITY_LOG))

@@ -97,7 +97,8 @@ def test_streaming_rollup_survives_restart(spark):
     done = stream.streaming_activity_rollup(spark, source, table, max_files_per_trigger=1)
     assert _snapshot(done) == expected
     # A micro-batch replayed after a crash is recognised by its id and skipped.
-    stream.merge_activity_batch(spark, spark.createDataFrame(second, schemas.IMPRESSION_LOG_TIMED), 1, table)
+    replayed = rollups.activity_rollup(spark.createDataFrame(second, schemas.IMPRESSION_LOG_TIMED))
+    stream.upsert_changed_keys(spark, replayed, 1, table)
     assert _snapshot(incremental.read_rollup(spark, table)) == expected
     rerun = stream.streaming_activity_rollup(spark, source, table, max_files_per_trigger=1)
     assert _snapshot(rerun) == expected
