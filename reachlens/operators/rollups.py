@@ -11,17 +11,20 @@ skip NULLs and are NULL only when every value is NULL.
 
 Hot keys.  One ad, site or segment may hold a large share of the log.  Sums
 and sketches are pre-aggregated map-side, so each map task sends one partial
-row per key; but for a hot key every map task sends one, and a single reducer
-would merge them all.  ``sketch_rollup`` therefore merges in two levels when
-the input has many partitions: first per (key, bucket of map tasks), then per
-key, so no reducer merges more than about ``fan_in`` partial sketches of a
-key.  Salting by map task (not by cookie) is what bounds the bytes a reducer
-reads, because a map task's partial sketch of a hot key is full-sized however
-its cookies are split.
+row per key; but for a hot key every one of the M map tasks sends one, and a
+single reducer would merge them all (M full-sized sketches).  When M exceeds
+``fan_in``, ``sketch_rollup`` merges in two levels: first per (key, bucket of
+map tasks), then per key, with about sqrt(M) buckets, so no reducer merges
+more than about sqrt(M) partial sketches of any key (about 900 for 800,000
+map tasks).  Salting by map task, not by cookie, is what bounds the bytes a
+reducer reads, because a map task's partial sketch of a hot key is full-sized
+however its cookies are split.  A few hundred buckets also keep the second
+level small for ordinary keys, which appear in fewer tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +40,7 @@ from reachlens.functions.sketches import (
 from reachlens.operators.segments import explode_segments
 
 MEASURES = ("impressions", "clicks")
-#: Most partial sketches of one key a single reducer merges.
+#: Map tasks up to which one merge level is used.
 DEFAULT_FAN_IN = 64
 _BUCKET = "_merge_bucket"
 
@@ -83,10 +86,14 @@ def spread(df: DataFrame, key: str, partitions: int | None = None) -> tuple[Data
 
 
 def merge_buckets(map_tasks: int, fan_in: int | None = DEFAULT_FAN_IN) -> int:
-    """Number of first-level merge buckets for ``map_tasks`` inputs; 1 means one level."""
-    if not fan_in:
+    """Number of first-level merge buckets for ``map_tasks`` inputs; 1 means one level.
+
+    One level up to ``fan_in`` map tasks; beyond, about sqrt(map_tasks)
+    buckets balance the partials merged per reducer across the two levels.
+    """
+    if not fan_in or map_tasks <= fan_in:
         return 1
-    return max(1, map_tasks // fan_in)
+    return math.isqrt(map_tasks - 1) + 1
 
 
 def sketch_rollup(

@@ -68,6 +68,7 @@ def test_two_level_merge_gives_same_result(spark):
     ).repartition(16)
     one = _triples(rollups.with_reach(rollups.activity_rollup(log, fan_in=None)), ["ad_id", "site_id"])
     two = _triples(rollups.with_reach(rollups.activity_rollup(log, fan_in=4)), ["ad_id", "site_id"])
+    assert rollups.merge_buckets(16, 4) == 4
     assert one == two
 
 
