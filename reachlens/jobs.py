@@ -375,6 +375,13 @@ def audience_intersection_batch(spark: SparkSession, data_dir: str) -> DataFrame
         tables.audience_requests(spark, data_dir), rollups.activity_rollup(log), rollups.segment_rollup(log))
 
 
+def audience_exclusion_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's audience outside the union of its segments, estimated."""
+    log = _log(spark, data_dir)
+    return requests.audience_exclusion_batch(
+        tables.audience_requests(spark, data_dir), rollups.activity_rollup(log), rollups.segment_rollup(log))
+
+
 def audience_profile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's audience against every segment of the stored segment rollup."""
     log = _log(spark, data_dir)
@@ -527,6 +534,11 @@ def rolling_7day_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.rolling_7day_ad_reach(_log(spark, data_dir))
 
 
+def weekly_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment reach and measures per ISO week of event time."""
+    return timeline.weekly_segment_rollup(_log(spark, data_dir))
+
+
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arriving rows per event day."""
     return timeline.late_arrival_summary(_log(spark, data_dir))

@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches, sketch_overlap, sketch_size
+from reachlens.functions.sketches import (
+    DEFAULT_LG_K,
+    merge_sketches,
+    sketch_difference_size,
+    sketch_overlap,
+    sketch_size,
+)
 from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, sketch_rollup
 from reachlens.util import checked_broadcast, clean_list
 
@@ -136,9 +142,9 @@ def segments_estimate_raw_batch(requests: DataFrame, log: DataFrame,
     return _estimates(rows.unionByName(_seeds(clean_requests(requests))), lg_k)
 
 
-def audience_intersection_batch(requests: DataFrame, activity: DataFrame,
-                                segment_rollup: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Per request, estimated cookies of its audience inside the union of its segments.
+def _audience_and_segment_sketches(requests: DataFrame, activity: DataFrame, segment_rollup: DataFrame,
+                                   lg_k: int) -> DataFrame:
+    """``request_id, a, s``: each request's audience sketch and segments-union sketch.
 
     Both sides are merged in one grouping: audience rows and segment rows are
     tagged and unioned, and two conditional unions build the two sketches.
@@ -150,13 +156,27 @@ def audience_intersection_batch(requests: DataFrame, activity: DataFrame,
             "request_id", "cookies_sketch", F.lit(False).alias("is_audience")))
         .unionByName(_seeds(req, {"is_audience": True}).select("request_id", "cookies_sketch", "is_audience"))
     )
-    merged = tagged.groupBy("request_id").agg(
+    return tagged.groupBy("request_id").agg(
         merge_sketches(F.when(F.col("is_audience"), F.col("cookies_sketch")), lg_k).alias("a"),
         merge_sketches(F.when(~F.col("is_audience"), F.col("cookies_sketch")), lg_k).alias("s"),
     )
+
+
+def audience_intersection_batch(requests: DataFrame, activity: DataFrame,
+                                segment_rollup: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per request, estimated cookies of its audience inside the union of its segments."""
+    merged = _audience_and_segment_sketches(requests, activity, segment_rollup, lg_k)
     return merged.select("request_id", sketch_overlap("a", "s").alias("overlap"))
 
 
+def audience_exclusion_batch(requests: DataFrame, activity: DataFrame,
+                             segment_rollup: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per request: audience ``reach`` and ``remaining``, its cookies outside all its segments."""
+    merged = _audience_and_segment_sketches(requests, activity, segment_rollup, lg_k)
+    return merged.select("request_id", sketch_size("a").alias("reach"),
+                         sketch_difference_size("a", "s").alias("remaining"))
+
+
 def audience_sketches(requests: DataFrame, activity: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """``request_id, cookies_sketch``: every request's audience sketch (empty if none)."""
     req = clean_requests(requests)

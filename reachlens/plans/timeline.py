@@ -62,6 +62,30 @@ def rolling_7day_ad_reach(log: DataFrame, lg_k: int = DEFAULT_LG_K, days: int =
     return _windowed(log, frame, lg_k)
 
 
+def iso_week_start(day_col: str = "day") -> Column:
+    """The Monday starting the ISO week of a date."""
+    day = F.col(day_col)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
+def weekly_segment_rollup(log: DataFrame, lg_k: int = DEFAULT_LG_K, fan_in=DEFAULT_FAN_IN) -> DataFrame:
+    """The segment rollup per ISO week (Monday start, UTC) of event time.
+
+    One row per (week_start, segment) with rows: a cookie sketch, ``reach``
+    and the summed measures of every (row, element) pair.  Rows without an
+    event time are left out.  Stored weekly sketches let planners compare
+    and merge segment reach across weeks without rereading the log.
+    """
+    rows = log.filter(F.col("event_time").isNotNull()).select(
+        utc_day().alias("day"), "cookie_id", *MEASURES, "segments")
+    rows, tasks = spread(rows, "cookie_id")
+    pairs = rows.select(iso_week_start().alias("week_start"), "cookie_id", *MEASURES,
+                        F.explode("segments").alias("segment"))
+    rolled = sketch_rollup(pairs, ["week_start", "segment"], lg_k=lg_k, fan_in=fan_in, map_tasks=tasks)
+    return rolled.select("week_start", "segment", "cookies_sketch",
+                         sketch_size("cookies_sketch").alias("reach"), *MEASURES)
+
+
 def late_arrival_summary(log: DataFrame, late_hours: int = 24) -> DataFrame:
     """Per event day: rows, rows arriving over ``late_hours`` late, and the largest delay in hours."""
     delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")

@@ -102,3 +102,20 @@ def test_sketch_build_and_merge_operators(spark):
     assert len(glob) == 1 and glob[0]["reach"] == 3
     per_site = sketch_build(log, "site_id").withColumn("ad_id", F.lit("bmw"))
     assert sketch_merge(per_site, "ad_id").first()["reach"] == 3
+
+
+def test_sql_functions(spark):
+    from reachlens.functions import sql_functions
+
+    assert sql_functions.register(spark) == ["sketch_key", "sketch_size", "sketch_overlap", "sketch_union"]
+    spark.createDataFrame([("g", "a"), ("g", ""), ("g", None), ("h", "a"), ("h", "b")], "k string, v string") \
+        .createOrReplaceTempView("sql_fn_rows")
+    row = spark.sql("""
+        WITH s AS (
+            SELECT k, theta_sketch_agg(sketch_key(v), 11) AS sk FROM sql_fn_rows GROUP BY k
+        )
+        SELECT sketch_size(g.sk) AS g_size, sketch_overlap(g.sk, h.sk) AS shared,
+               sketch_size(sketch_union(g.sk, h.sk)) AS total, sketch_overlap(g.sk, NULL) AS none
+        FROM s g JOIN s h ON g.k = 'g' AND h.k = 'h'
+    """).first()
+    assert (row["g_size"], row["shared"], row["total"], row["none"]) == (2, 1, 3, 0)
