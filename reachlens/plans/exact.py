@@ -34,12 +34,14 @@ def key_cookies(log: DataFrame, key: str) -> DataFrame:
 def cookie_segment_sets(log: DataFrame) -> DataFrame:
     """``cookie_id, segment_set``: the sorted distinct segments of each cookie's rows.
 
-    A set is bounded by the segment vocabulary, whatever the cookie's volume;
-    the partial aggregation runs map-side.
+    A set is bounded by the segment vocabulary, whatever the cookie's volume.
+    Distinct (cookie, segment) pairs come first: a hot cookie present in every
+    map task is then spread over its segments by the first shuffle, and the
+    set is built from at most one row per segment instead of one partial set
+    per map task.
     """
-    listed = log.select("cookie_id", F.explode("segments").alias("segment")).filter(
-        F.col("cookie_id").isNotNull() & F.col("segment").isNotNull())
-    return listed.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
+    pairs = cookie_segment_pairs(log)
+    return pairs.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
 
 
 def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
