@@ -56,14 +56,16 @@ def orphan_ads(log: DataFrame, ad_catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_report(log: DataFrame, arrival: str = "ingest_time") -> DataFrame:
-    """Exact copies and redeliveries (rows equal but for ``arrival``) in one shuffle.
+    """Exact copies and redeliveries (rows equal but for ``arrival``).
 
-    The log is hash-partitioned once by every column but the arrival time;
-    both groupings reuse that partitioning, so no second exchange is planned.
+    Copies are counted by a grouping over every column, whose partial phase
+    collapses repeated rows inside each map task, so even a row repeated
+    across a third of the log reaches its reducer as one row per task.  The
+    distinct rows are then grouped by every column but the arrival time.
     NULLs compare equal and arrays compare element by element.
     """
     rest = [c for c in log.columns if c != arrival]
-    copies = log.repartition(*rest).groupBy(*rest, arrival).agg(F.count("*").alias("n"))
+    copies = log.groupBy(*rest, arrival).agg(F.count("*").alias("n"))
     per_content = copies.groupBy(*rest).agg(F.sum("n").alias("n"), F.count("*").alias("versions"))
     totals = per_content.agg(
         F.sum("n").alias("total"), F.sum("versions").alias("distinct_rows"), F.count("*").alias("contents"))
