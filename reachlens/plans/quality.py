@@ -78,10 +78,16 @@ def duplicate_rows_report(log: DataFrame, arrival: str = "ingest_time") -> DataF
 
 
 def request_validation(requests: DataFrame, ad_catalog: DataFrame, segment_catalog: DataFrame) -> DataFrame:
-    """Flag each request's ads and segments that match no catalog entry byte for byte."""
+    """Flag each request's ads and segments that match no catalog entry byte for byte.
+
+    ``unknown_ads`` and ``unknown_segments`` list the distinct non-NULL
+    elements found in no catalog, in byte order; ``empty_request`` is true
+    when ads and sites are both NULL or empty lists.
+    """
+    listed = F.coalesce(F.size("ads"), F.lit(0)) + F.coalesce(F.size("sites"), F.lit(0))
     req = requests.select(
-        "request_id", clean_list("ads").alias("ads"), clean_list("sites").alias("sites"),
-        clean_list("segments").alias("segments"))
+        "request_id", clean_list("ads").alias("ads"), clean_list("segments").alias("segments"),
+        (listed == 0).alias("no_lists"))
     bad_ads = req.select("request_id", F.explode("ads").alias("ad_id")).join(
         ad_catalog.select("ad_id"), "ad_id", "left_anti").select(
         "request_id", F.col("ad_id").alias("bad_ad"), F.lit(None).cast("string").alias("bad_segment"))
@@ -90,7 +96,7 @@ def request_validation(requests: DataFrame, ad_catalog: DataFrame, segment_catal
         "request_id", F.lit(None).cast("string").alias("bad_ad"), F.col("segment").alias("bad_segment"))
     seeds = req.select("request_id", F.lit(None).cast("string").alias("bad_ad"),
                        F.lit(None).cast("string").alias("bad_segment"),
-                       ((F.size("ads") == 0) & (F.size("sites") == 0)).alias("empty_request"))
+                       F.col("no_lists").alias("empty_request"))
     flagged = [df.withColumn("empty_request", F.lit(None).cast("boolean")) for df in (bad_ads, bad_segments)]
     out = seeds.unionByName(flagged[0]).unionByName(flagged[1]).groupBy("request_id").agg(
         F.array_sort(F.collect_set("bad_ad")).alias("unknown_ads"),

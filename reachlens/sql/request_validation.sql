@@ -2,7 +2,8 @@ WITH req AS (
     SELECT request_id,
            list_distinct(list_filter(coalesce(ads, []::VARCHAR[]), lambda x: x IS NOT NULL)) AS ads,
            list_distinct(list_filter(coalesce(sites, []::VARCHAR[]), lambda x: x IS NOT NULL)) AS sites,
-           list_distinct(list_filter(coalesce(segments, []::VARCHAR[]), lambda x: x IS NOT NULL)) AS segments
+           list_distinct(list_filter(coalesce(segments, []::VARCHAR[]), lambda x: x IS NOT NULL)) AS segments,
+           coalesce(len(ads), 0) = 0 AND coalesce(len(sites), 0) = 0 AS no_lists
     FROM audience_requests
 ),
 bad_ads AS (
@@ -20,8 +21,8 @@ bad_segments AS (
 SELECT r.request_id,
        coalesce(a.unknown_ads, []::VARCHAR[]) AS unknown_ads,
        coalesce(s.unknown_segments, []::VARCHAR[]) AS unknown_segments,
-       (len(r.ads) = 0 AND len(r.sites) = 0) AS empty_request,
-       (a.request_id IS NULL AND s.request_id IS NULL AND NOT (len(r.ads) = 0 AND len(r.sites) = 0)) AS valid
+       r.no_lists AS empty_request,
+       (a.request_id IS NULL AND s.request_id IS NULL AND NOT r.no_lists) AS valid
 FROM req r
 LEFT JOIN bad_ads a USING (request_id)
 LEFT JOIN bad_segments s USING (request_id)
