@@ -260,7 +260,7 @@ def sketch_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_estimate(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
     """Audience of some ads or sites, from the ad-and-site rollup."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
-    activity = rollups.activity_rollup(tables.impression_log(spark, data_dir))
+    activity = rollups.activity_rollup(tables.impression_log(spark, data_dir), spread_input=False)
     return aud.audience_estimate(activity, ads, sites)
 
 
@@ -300,7 +300,8 @@ def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=No
     segs = _segment_params(spark, data_dir, segments)
     log = tables.impression_log(spark, data_dir)
     return aud.audience_intersection(
-        rollups.activity_rollup(log), _wanted_segment_rollup(spark, data_dir, segs), ads, sites, segs
+        rollups.activity_rollup(log, spread_input=False), _wanted_segment_rollup(spark, data_dir, segs),
+        ads, sites, segs,
     )
 
 
@@ -310,14 +311,14 @@ def audience_exclusion(spark: SparkSession, data_dir: str, ads=None, sites=None,
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
     log = tables.impression_log(spark, data_dir)
-    return aud.audience_exclusion(rollups.activity_rollup(log), _wanted_segment_rollup(spark, data_dir, segs),
-                                  ads, sites, segs)
+    return aud.audience_exclusion(rollups.activity_rollup(log, spread_input=False),
+                                  _wanted_segment_rollup(spark, data_dir, segs), ads, sites, segs)
 
 
 def _profile_inputs(spark, data_dir, ads, sites):
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     log = tables.impression_log(spark, data_dir)
-    audience = aud.audience_estimate(rollups.activity_rollup(log), ads, sites)
+    audience = aud.audience_estimate(rollups.activity_rollup(log, spread_input=False), ads, sites)
     return rollups.segment_rollup(log), audience
 
 

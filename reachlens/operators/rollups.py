@@ -143,27 +143,35 @@ def with_reach(rollup: DataFrame, kind: str = THETA, sketch_name: str = "cookies
     return rollup.select(*cols)
 
 
+def _maybe_spread(df: DataFrame, spread_input: bool) -> tuple[DataFrame, int | None]:
+    return spread(df, "cookie_id") if spread_input else (df, None)
+
+
 def activity_rollup(
-    log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN
+    log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN,
+    spread_input: bool = True,
 ) -> DataFrame:
     """One row per (ad_id, site_id): cookie sketch and summed measures.
 
     Columns ``ad_id, site_id, cookies_sketch, impressions, clicks``.  Segments
-    and times are ignored; repeated rows count every time.
+    and times are ignored; repeated rows count every time.  Pass
+    ``spread_input=False`` when the rollup will be filtered down to a few
+    keys, whose rows are too few to be worth spreading.
     """
-    rows, tasks = spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), "cookie_id")
+    rows, tasks = _maybe_spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), spread_input)
     return sketch_rollup(rows, ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks)
 
 
 def segment_rollup(
-    log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN
+    log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN,
+    spread_input: bool = True,
 ) -> DataFrame:
     """One row per segment: cookie sketch and the measures of every (row, element) pair.
 
     Columns ``segment, cookies_sketch, impressions, clicks``.  Ad and site are
     ignored, so a cookie belongs to a segment if any of its rows lists it.
     """
-    rows, tasks = spread(log.select("cookie_id", *MEASURES, "segments"), "cookie_id")
+    rows, tasks = _maybe_spread(log.select("cookie_id", *MEASURES, "segments"), spread_input)
     pairs = explode_segments(rows, ["cookie_id", *MEASURES])
     return sketch_rollup(pairs, ["segment"], lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks)
 
