@@ -31,7 +31,14 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, BinaryType)]
     rows = df.select(*keep).collect()
-    return keep, [tuple(_norm(v) for v in row) for row in rows]
+    return keep, [tuple(_norm(_utc(v)) for v in row) for row in rows]
+
+
+def _utc(v):
+    """PySpark returns timestamps as naive local times of this process; make them UTC."""
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    return v
 
 
 def _norm(v):

@@ -29,3 +29,14 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     df = getattr(jobs, name)(spark, data_dir)
     expected = duckdb_rows(data_dir, sql.load(name))
     assert_same(spark_rows(df), expected, ordered=name in ORDERED, n_bound=_cookie_count(data_dir))
+
+
+@pytest.mark.parametrize("name", ["daily_ad_reach", "hourly_reach_stream", "weekly_segment_rollup"])
+def test_days_and_hours_ignore_session_time_zone(spark, small_dir, name):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, small_dir)
+        assert_same(spark_rows(df), duckdb_rows(small_dir, sql.load(name)), n_bound=_cookie_count(small_dir))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
