@@ -34,6 +34,15 @@ THETA = "theta"
 HLL = "hll"
 
 
+def max_sketch_bytes(lg_k: int = DEFAULT_LG_K) -> int:
+    """A safe upper bound of one serialized Theta sketch's size at ``lg_k``.
+
+    A compact sketch keeps at most about ``2**lg_k`` 8-byte hashes plus a
+    small header; twice that is allowed for sketches not yet trimmed.
+    """
+    return 16 * (2 ** lg_k) + 64
+
+
 def _check_kind(kind: str) -> str:
     if kind not in (THETA, HLL):
         raise ValueError(f"unknown sketch kind {kind!r}; use 'theta' or 'hll'")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import (
     DEFAULT_LG_K,
+    max_sketch_bytes,
     merge_sketches,
     sketch_difference_size,
     sketch_overlap,
@@ -25,9 +26,14 @@ from reachlens.functions.sketches import (
 from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, sketch_rollup
 from reachlens.util import checked_broadcast, clean_list
 
-#: Most segment rollup rows broadcast to every request's task; the segment
-#: vocabulary is a fixed taxonomy plus its dirty variants.
-MAX_BROADCAST_SEGMENTS = 100_000
+#: Most bytes of segment sketches broadcast to every task of a profile; the
+#: segment vocabulary is a taxonomy plus its dirty variants, far below this.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def broadcast_rows(lg_k: int = DEFAULT_LG_K, max_bytes: int = MAX_BROADCAST_BYTES) -> int:
+    """Most sketch rows that fit in ``max_bytes`` at the largest sketch size."""
+    return max(1, max_bytes // max_sketch_bytes(lg_k))
 
 
 def clean_requests(requests: DataFrame) -> DataFrame:
@@ -185,16 +191,17 @@ def audience_sketches(requests: DataFrame, activity: DataFrame, lg_k: int = DEFA
 
 
 def profile(audiences: DataFrame, key: str, segment_sketches: DataFrame,
-            max_segments: int = MAX_BROADCAST_SEGMENTS) -> DataFrame:
+            lg_k: int = DEFAULT_LG_K, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Overlap of every audience with every segment: ``key, segment, overlap``.
 
     The output is the product of the two tables by definition.  The segment
-    side is the bounded taxonomy: it is broadcast when its row count is within
-    ``max_segments`` (each sketch is at most about 16 KB at lg k 11), and
-    joined as a shuffled product otherwise.
+    side is the bounded taxonomy: it is broadcast when its row count times
+    the largest sketch size stays within ``max_bytes`` (about 8,000 segments
+    for 256 MB at lg k 11), and joined as a shuffled product otherwise.
+    Pass a stored segment table, so that counting it is cheap.
     """
     segs = checked_broadcast(segment_sketches.select("segment", F.col("cookies_sketch").alias("s")),
-                             max_segments)
+                             broadcast_rows(lg_k, max_bytes))
     # The product's cost grows with its output, not with the bytes of the
     # audience side, so that side is spread over every core by its key
     # rather than left in the few partitions its size would suggest.
@@ -207,4 +214,4 @@ def profile(audiences: DataFrame, key: str, segment_sketches: DataFrame,
 def audience_profile_batch(requests: DataFrame, activity: DataFrame, segment_rollup: DataFrame,
                            lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Every request's audience against every segment: ``request_id, segment, overlap``."""
-    return profile(audience_sketches(requests, activity, lg_k), "request_id", segment_rollup)
+    return profile(audience_sketches(requests, activity, lg_k), "request_id", segment_rollup, lg_k)
