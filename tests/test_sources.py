@@ -46,3 +46,13 @@ def test_ingest_splits_every_row_once(spark):
     nulls.write.parquet(src2)
     il.ingest(spark, src2, os.path.join(data, "ingested2"))
     assert [r["reason"] for r in il.quarantine(spark, os.path.join(data, "ingested2")).collect()] == ["null_segment"]
+
+
+def test_recommended_settings():
+    from reachlens.session import recommended_settings
+
+    conf = recommended_settings(400, "hdfs:///shared/reachlens")
+    assert conf["spark.sql.adaptive.enabled"] == "true"
+    assert conf["spark.sql.shuffle.partitions"] == "1200"
+    assert conf["spark.checkpoint.dir"] == "hdfs:///shared/reachlens"
+    assert "spark.checkpoint.dir" not in recommended_settings(8)
