@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from reachlens.llm.common import read, stored
 
-KEY_CHARACTERS = "A-Za-z0-9+/_=-"
-CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_=-]*[0-9])[{KEY_CHARACTERS}]{{16,}}"
+KEY_CHARACTERS = "A-Za-z0-9+/_-"
+CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9])[{KEY_CHARACTERS}]{{16,}}={{0,2}}"
+#: Formats that providers give to their keys and to nothing else.
+PROVIDER_KEYS = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
 CONTEXT = 40
 #: Labelled findings used for training, at most; larger tables are sampled.
 TRAINING_ROWS = 50_000
@@ -78,7 +80,7 @@ def with_features(findings: DataFrame) -> DataFrame:
     """``findings`` (value, before, after) with the numbers the forest judges by."""
     value, length = F.col("value"), F.length("value")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / length
-    transitions = r"(?:[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[+/_=-](?=[^+/_=-]))"
+    transitions = r"(?:[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[+/_-](?=[^+/_-]))"
     return findings.withColumns(
         {
             "length": length.cast("double"),
@@ -97,8 +99,9 @@ def labelled_by_rule(findings: DataFrame) -> DataFrame:
     """The findings whose surroundings leave no doubt, with their label (1: secret)."""
     assigned = F.col("before").rlike(CREDENTIAL_WORDS + r"\w*[\"']?\s*[:=]\s*[\"']?$")
     mixed = F.col("value").rlike("[A-Za-z]")
+    issued = F.col("value").rlike(PROVIDER_KEYS)
     harmless = ~F.col("before").rlike(CREDENTIAL_WORDS)
-    label = F.when(assigned & mixed, 1.0).when(harmless, 0.0)
+    label = F.when(issued | (assigned & mixed), 1.0).when(harmless, 0.0)
     return findings.withColumn("label", label).filter("label is not null")
 
 
