@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
 )
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters of text whose words share one replay.
-SLICE_CHARS = 24_000_000
+SLICE_CHARS = 12_000_000
 
 #: Stands between words: it merges with nothing.
 GAP = 1 << 20

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest as xxh64
@@ -49,3 +52,10 @@ def shingle_hashes(words: list[bytes], size: int, seed: int = 0) -> np.ndarray:
     size = min(size, len(words))
     spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())
     return np.array([xxh64(joined[a:b], seed) for a, b in spans], np.uint64)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut smaller, for work that needs much memory per row."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -37,4 +37,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """``edges`` with m, the smallest of u and all its neighbours v."""
     lowest = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return edges.join(lowest, "u")
+    # stored, so that the join can split a node with very many neighbours
+    return edges.join(stored(lowest, "smallest-neighbours"), "u")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as content_hash
 from zstandard import compress, decompress
 
-from reachlens.llm.common import read, stored
+from reachlens.llm.common import in_slices, read, stored
 
 LENGTH = 400
 #: Text parsed at once; longer documents are parsed in overlapping pieces.
@@ -98,7 +98,7 @@ def parsed(docs: DataFrame, length: int) -> DataFrame:
     """The parse of every row of ``docs`` (row, text): row, start, size, place, trigger, phrase."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, phrases = [], []
             for text in batch.column(1):
                 before = len(phrases)
@@ -227,7 +227,8 @@ def phrase_texts(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (row, start, end in bytes) of ``docs`` (row, text) covered by strings with another place."""
     parse_table = stored(parsed(docs, length), "parse")
-    common = parse_table.groupBy("trigger").count().filter("count > 1").select("trigger")
+    # stored, so that the join can split a trigger that much of the corpus shares
+    common = stored(parse_table.groupBy("trigger").count().filter("count > 1").select("trigger"), "common-triggers")
     places = stored(parse_table.join(common, "trigger"), "common-phrases")
     first = F.min(F.struct("row", "start", "size", "place")).alias("first")
     dictionary = places.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), first)
@@ -255,7 +256,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     joined = packed(rows).join(spans, "row", "left").select("row.doc_id", "text", "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sizes, removed, merged, kept = [], [], [], []
             for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
                 text, runs, parts, end = decompress(text.as_py()), [], [], 0
