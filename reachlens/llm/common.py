@@ -29,10 +29,19 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_mark(df: DataFrame, marks: DataFrame, key: str, how: str) -> DataFrame:
     """Semi or anti join on a nullable key: NULL equals NULL, columns stay those of ``df``."""
-    other = marks.select(F.col(key).alias("__key")).distinct()
-    return df.join(other, df[key].eqNullSafe(F.col("__key")), how)
+    mark = free_name(df, "mark")
+    other = marks.select(F.col(key).alias(mark)).distinct()
+    return df.join(other, F.col(key).eqNullSafe(F.col(mark)), how)
 
 
 def read(spark, data_dir: str, name: str) -> DataFrame:

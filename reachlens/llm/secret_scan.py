@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.llm.common import read, stored
+from reachlens.llm.common import free_name, read, stored
 
 KEY_CHARACTERS = "A-Za-z0-9+/_-"
 CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9])[{KEY_CHARACTERS}]{{16,}}={{0,2}}"
@@ -146,17 +146,19 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Rows sharing a doc_id are redacted alike.
     """
-    secrets = scan_secrets(docs).filter("secret").groupBy(F.col("doc_id").alias("__id")).agg(
-        F.collect_set("value").alias("__secrets")
+    id_name, values = free_name(docs, "id"), free_name(docs, "secrets")
+    secrets = scan_secrets(docs).filter("secret").groupBy(F.col("doc_id").alias(id_name)).agg(
+        F.collect_set("value").alias(values)
     )
-    joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col(id_name)), "left")
     # longer values first: one may be part of another
-    longest = F.array_sort("__secrets", lambda a, b: F.length(b) - F.length(a))
+    longest = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
     masked = F.aggregate(longest, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    changed = joined.withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(masked))
+    found = F.col(values).isNotNull()
+    changed = joined.withColumn("text", F.when(found, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("__secrets").isNull(), F.col("n_chars")).otherwise(length))
+        changed = changed.withColumn("n_chars", F.when(found, length).otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.llm.common import read, shingle_hashes, stored
+from reachlens.llm.common import free_name, read, shingle_hashes, stored
 from reachlens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -198,11 +198,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One document of every group of near duplicates, the one with the smallest doc_id; all columns stay."""
-    key = lambda column: F.coalesce(F.col(column).cast("string"), F.lit("")).alias("__key")
+    name = free_name(docs, "key")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(name)
     groups = near_duplicates(docs, shingle_words, radius)
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key("doc_id"))
-    kept = docs.select("*", key("doc_id")).join(firsts, "__key", "left_semi")
-    return kept.dropDuplicates(["__key"]).select(*docs.columns)
+    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
+    kept = docs.select("*", key).join(firsts, name, "left_semi")
+    return kept.dropDuplicates([name]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
