@@ -113,22 +113,25 @@ def sketch_overlap(a, b) -> Column:
     """Scalar: estimated number of values two Theta sketches share.
 
     A NULL side counts as the empty sketch, so the result is never NULL.
-    Symmetric, never negative, and exact while both sides are in exact mode.
+    Symmetric, never negative, never above either side's size, and exact while
+    both sides are in exact mode.
     """
     inter = F.theta_intersection(
         F.coalesce(as_column(a), sketch_empty()),
         F.coalesce(as_column(b), sketch_empty()),
     )
-    return F.theta_sketch_estimate(inter).cast("bigint")
+    estimate = F.theta_sketch_estimate(inter).cast("bigint")
+    sizes = [F.coalesce(sketch_size(s), F.lit(0)) for s in (a, b)]
+    return F.least(estimate, *sizes)
 
 
 def sketch_difference_size(a, b) -> Column:
     """Scalar: estimated number of values of Theta sketch ``a`` that are not in ``b``.
 
-    A NULL side counts as the empty sketch.  Never negative.
+    A NULL side counts as the empty sketch.  Never negative, never above the size of ``a``.
     """
     diff = F.theta_difference(
         F.coalesce(as_column(a), sketch_empty()),
         F.coalesce(as_column(b), sketch_empty()),
     )
-    return F.theta_sketch_estimate(diff).cast("bigint")
+    return F.least(F.theta_sketch_estimate(diff).cast("bigint"), F.coalesce(sketch_size(a), F.lit(0)))

@@ -35,8 +35,9 @@ def register(spark: SparkSession, lg_k: int = DEFAULT_LG_K) -> list[str]:
         ),
         "sketch_overlap": (
             "CREATE OR REPLACE TEMPORARY FUNCTION sketch_overlap(a BINARY, b BINARY) RETURNS BIGINT "
-            f"RETURN CAST(theta_sketch_estimate(theta_intersection(coalesce(a, {_EMPTY}), "
-            f"coalesce(b, {_EMPTY}))) AS BIGINT)"
+            f"RETURN CAST(least(theta_sketch_estimate(theta_intersection(coalesce(a, {_EMPTY}), "
+            f"coalesce(b, {_EMPTY}))), theta_sketch_estimate(coalesce(a, {_EMPTY})), "
+            f"theta_sketch_estimate(coalesce(b, {_EMPTY}))) AS BIGINT)"
         ),
         "sketch_union": (
             "CREATE OR REPLACE TEMPORARY FUNCTION sketch_union(a BINARY, b BINARY) RETURNS BINARY "

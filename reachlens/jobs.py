@@ -149,7 +149,8 @@ def distinct_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_activity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = new_table_path(spark, name)
-    rollup_store.write_activity_log(rollups.activity_rollup(tables.impression_log(spark, data_dir)), path)
+    rollup = rollups.activity_rollup(tables.impression_log(spark, data_dir), count_rows=True)
+    rollup_store.write_activity_log(rollup, path)
     return rollup_store.read_activity_log(spark, path)
 
 
@@ -260,8 +261,7 @@ def sketch_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_estimate(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
     """Audience of some ads or sites, from the ad-and-site rollup."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
-    activity = rollups.activity_rollup(tables.impression_log(spark, data_dir), spread_input=False)
-    return aud.audience_estimate(activity, ads, sites)
+    return aud.audience_estimate(_wanted_activity_rollup(spark, data_dir, ads, sites), ads, sites)
 
 
 def audience_estimate_raw(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
@@ -270,6 +270,16 @@ def audience_estimate_raw(spark: SparkSession, data_dir: str, ads=None, sites=No
     return aud.audience_estimate_raw(tables.impression_log(spark, data_dir), ads, sites)
 
 
+def _wanted_activity_rollup(spark: SparkSession, data_dir: str, ads: list[str], sites: list[str]) -> DataFrame:
+    """Ad-and-site rollup rows of the wanted ads or sites, built only from their log rows.
+
+    The filter stands below the rollup, so it reaches the scan however many
+    merge levels the rollup has.
+    """
+    log = filters.filter_ads_or_sites(tables.impression_log(spark, data_dir), ads, sites)
+    return rollups.activity_rollup(log)
+
+
 def _wanted_segment_rollup(spark: SparkSession, data_dir: str, segs: list[str]) -> DataFrame:
     """Segment rollup rows of the wanted segments, built only from rows listing one.
 
@@ -298,9 +308,8 @@ def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=No
     """Cookies of an ads-or-sites audience inside the union of some segments."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
-    log = tables.impression_log(spark, data_dir)
     return aud.audience_intersection(
-        rollups.activity_rollup(log, spread_input=False), _wanted_segment_rollup(spark, data_dir, segs),
+        _wanted_activity_rollup(spark, data_dir, ads, sites), _wanted_segment_rollup(spark, data_dir, segs),
         ads, sites, segs,
     )
 
@@ -310,16 +319,14 @@ def audience_exclusion(spark: SparkSession, data_dir: str, ads=None, sites=None,
     """Cookies of an ads-or-sites audience outside the union of some segments."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
-    log = tables.impression_log(spark, data_dir)
-    return aud.audience_exclusion(rollups.activity_rollup(log, spread_input=False),
+    return aud.audience_exclusion(_wanted_activity_rollup(spark, data_dir, ads, sites),
                                   _wanted_segment_rollup(spark, data_dir, segs), ads, sites, segs)
 
 
 def _profile_inputs(spark, data_dir, ads, sites):
     ads, sites = _audience_params(spark, data_dir, ads, sites)
-    log = tables.impression_log(spark, data_dir)
-    audience = aud.audience_estimate(rollups.activity_rollup(log, spread_input=False), ads, sites)
-    return rollups.segment_rollup(log), audience
+    audience = aud.audience_estimate(_wanted_activity_rollup(spark, data_dir, ads, sites), ads, sites)
+    return rollups.segment_rollup(tables.impression_log(spark, data_dir)), audience
 
 
 def segments_intersection(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:

@@ -13,17 +13,11 @@ def input_partitions(df: DataFrame) -> int:
     splits files.  On a plan that contains a shuffle, adaptive execution
     would run that shuffle to answer.
     """
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return 1
+    return df.rdd.getNumPartitions()
 
 
 def _parallelism(df: DataFrame) -> int:
-    try:
-        return df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return 1
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame, key: str, partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -34,7 +28,8 @@ def spread(df: DataFrame, key: str, partitions: int | None = None) -> tuple[Data
     that read the input.  A large log arrives in far more splits than there
     are cores and is left alone; an input read as fewer partitions than the
     cluster's parallelism (a single large file or row group) would build all
-    its sketches in a few tasks, so it is spread first.  Partitioning by the
+    its sketches in a few tasks.  Spreading it costs a shuffle of the whole input
+    and puts all rows of one key in one task, so callers must ask for it.  Partitioning by the
     counted id keeps each id's rows together, so the partial sketches hold
     disjoint ids.  ``partitions`` is the input's partition count if known.
     """

@@ -95,12 +95,19 @@ def sketch_rollup(
 
 
 def with_reach(rollup: DataFrame, kind: str = THETA, sketch_name: str = "cookies_sketch") -> DataFrame:
-    """Add ``reach``, the estimate of the row's sketch, after the sketch column."""
+    """Add ``reach``, the estimate of the row's sketch, after the sketch column.
+
+    Where the rollup has ``log_rows``, reach is at most that, and the column is dropped.
+    """
     cols: list[Column | str] = []
+    reach = sketch_size(sketch_name, kind)
+    if "log_rows" in rollup.columns:
+        reach = F.least(reach, F.col("log_rows"))
     for name in rollup.columns:
-        cols.append(name)
+        if name != "log_rows":
+            cols.append(name)
         if name == sketch_name:
-            cols.append(sketch_size(sketch_name, kind).alias("reach"))
+            cols.append(reach.alias("reach"))
     return rollup.select(*cols)
 
 
@@ -110,22 +117,28 @@ def _maybe_spread(df: DataFrame, spread_input: bool) -> tuple[DataFrame, int | N
 
 def activity_rollup(
     log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN,
-    spread_input: bool = True,
+    spread_input: bool = False, count_rows: bool = False,
 ) -> DataFrame:
     """One row per (ad_id, site_id): cookie sketch and summed measures.
 
     Columns ``ad_id, site_id, cookies_sketch, impressions, clicks``.  Segments
-    and times are ignored; repeated rows count every time.  Pass
-    ``spread_input=False`` when the rollup will be filtered down to a few
-    keys, whose rows are too few to be worth spreading.
+    and times are ignored; repeated rows count every time.  ``spread_input=True``
+    shuffles a log read as very few partitions over all cores first.  With
+    ``count_rows`` a column ``log_rows`` tells how many rows each group had; a
+    reach read from the stored rollup is then never above it.
     """
     rows, tasks = _maybe_spread(log.select("ad_id", "site_id", "cookie_id", *MEASURES), spread_input)
-    return sketch_rollup(rows, ["ad_id", "site_id"], lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks)
+    measures = MEASURES
+    if count_rows:
+        rows, measures = rows.withColumn("log_rows", F.lit(1)), (*MEASURES, "log_rows")
+    return sketch_rollup(
+        rows, ["ad_id", "site_id"], measures=measures, lg_k=lg_k, kind=kind, fan_in=fan_in, map_tasks=tasks
+    )
 
 
 def segment_rollup(
     log: DataFrame, lg_k: int = DEFAULT_LG_K, kind: str = THETA, fan_in: int | None = DEFAULT_FAN_IN,
-    spread_input: bool = True,
+    spread_input: bool = False,
 ) -> DataFrame:
     """One row per segment: cookie sketch and the measures of every (row, element) pair.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachlens.operators.partitioning import spread
 
 SCALAR_COLUMNS = ["ad_id", "site_id", "cookie_id", "impressions", "clicks"]
 
@@ -36,11 +35,9 @@ def cookie_segment_pairs(log: DataFrame) -> DataFrame:
 
     This is the exact form of the segment rollup's cookie sets.  ``distinct``
     runs map-side first, so a cookie with millions of rows contributes at
-    most one row per segment to the shuffle.  An under-split input is first
-    spread by cookie (see ``partitioning.spread``); that partitioning then serves
-    every later grouping by cookie without another shuffle.
+    most one row per segment to the shuffle.
     """
-    rows, _ = spread(log.select("cookie_id", "segments"), "cookie_id")
+    rows = log.select("cookie_id", "segments")
     return (
         rows.select("cookie_id", F.explode("segments").alias("segment"))
         .filter(F.col("cookie_id").isNotNull() & F.col("segment").isNotNull())

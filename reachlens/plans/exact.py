@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reachlens.operators.filters import ads_or_sites
-from reachlens.operators.partitioning import spread
 from reachlens.operators.segments import cookie_segment_pairs
 from reachlens.plans.requests import clean_requests
 
 
 def key_cookies(log: DataFrame, key: str) -> DataFrame:
     """Distinct ``(key, cookie_id)`` pairs with both non-NULL."""
-    rows, _ = spread(log.select(key, "cookie_id"), "cookie_id")
+    rows = log.select(key, "cookie_id")
     return rows.filter(F.col(key).isNotNull() & F.col("cookie_id").isNotNull()).distinct()
 
 
@@ -48,7 +47,7 @@ def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
     One scan keys each log row by its ad and by its site; distinct
     (kind, key, cookie) triples are joined to the requests' exploded lists.
     """
-    rows, _ = spread(log.select("ad_id", "site_id", "cookie_id"), "cookie_id")
+    rows = log.select("ad_id", "site_id", "cookie_id")
     keyed = rows.select(
         "cookie_id",
         F.explode(F.array(

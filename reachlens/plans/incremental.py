@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches
-from reachlens.operators.rollups import MEASURES, activity_rollup, sketch_rollup, spread, with_reach
+from reachlens.operators.rollups import MEASURES, activity_rollup, sketch_rollup, with_reach
 from reachlens.sources import schemas, versioned
 from reachlens.plans.timeline import MICROS_PER_DAY, utc_day
 
@@ -76,8 +76,7 @@ def stage_days(spark: SparkSession, log: DataFrame, table_path: str, days: list[
     path = os.path.join(table_path, "staging", uuid.uuid4().hex)
     rows = log.select("ad_id", "site_id", "cookie_id", *MEASURES, utc_day("ingest_time").alias("ingest_day"))
     rows = rows.filter(F.col("ingest_day").isin(days))
-    rows, tasks = spread(rows, "cookie_id")
-    staged = sketch_rollup(rows, ["ingest_day", "ad_id", "site_id"], lg_k=lg_k, map_tasks=tasks)
+    staged = sketch_rollup(rows, ["ingest_day", "ad_id", "site_id"], lg_k=lg_k)
     staged.write.mode("errorifexists").partitionBy("ingest_day").parquet(path)
     return path
 

@@ -84,7 +84,8 @@ def request_validation(requests: DataFrame, ad_catalog: DataFrame, segment_catal
     elements found in no catalog, in byte order; ``empty_request`` is true
     when ads and sites are both NULL or empty lists.
     """
-    listed = F.coalesce(F.size("ads"), F.lit(0)) + F.coalesce(F.size("sites"), F.lit(0))
+    empty = F.array().cast("array<string>")  # size(NULL) depends on the session
+    listed = F.size(F.coalesce("ads", empty)) + F.size(F.coalesce("sites", empty))
     req = requests.select(
         "request_id", clean_list("ads").alias("ads"), clean_list("segments").alias("segments"),
         (listed == 0).alias("no_lists"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
-from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, exact_rollup, sketch_rollup, spread
+from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, exact_rollup, sketch_rollup
 from reachlens.operators.segments import explode_segments
 
 
@@ -21,8 +21,8 @@ def _zero():
 
 
 def _reach_table(df: DataFrame, keys, lg_k: int, fan_in) -> DataFrame:
-    rows, tasks = spread(df.select(*keys, "cookie_id", *MEASURES), "cookie_id")
-    rolled = sketch_rollup(rows, keys, lg_k=lg_k, fan_in=fan_in, map_tasks=tasks)
+    rows = df.select(*keys, "cookie_id", *MEASURES)
+    rolled = sketch_rollup(rows, keys, lg_k=lg_k, fan_in=fan_in)
     return rolled.select(*keys, sketch_size("cookies_sketch").alias("reach"), *MEASURES)
 
 
@@ -40,9 +40,8 @@ def site_reach(log: DataFrame, lg_k: int = DEFAULT_LG_K, fan_in=DEFAULT_FAN_IN)
 
 def ad_sketches(log: DataFrame, lg_k: int = DEFAULT_LG_K, fan_in=DEFAULT_FAN_IN) -> DataFrame:
     """One row per non-NULL ad: ``ad_id, cookies_sketch, impressions, clicks``."""
-    rows, tasks = spread(log.filter(F.col("ad_id").isNotNull()).select("ad_id", "cookie_id", *MEASURES),
-                         "cookie_id")
-    return sketch_rollup(rows, ["ad_id"], lg_k=lg_k, fan_in=fan_in, map_tasks=tasks)
+    rows = log.filter(F.col("ad_id").isNotNull()).select("ad_id", "cookie_id", *MEASURES)
+    return sketch_rollup(rows, ["ad_id"], lg_k=lg_k, fan_in=fan_in)
 
 
 def _catalog_reach(log, catalog, keys, lg_k, fan_in, extra=()):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches, sketch_size
-from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, sketch_rollup, spread
+from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, sketch_rollup
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -28,8 +28,7 @@ def daily_sketches(log: DataFrame, lg_k: int = DEFAULT_LG_K, fan_in=DEFAULT_FAN_
     """``ad_id, day, cookies_sketch, impressions, clicks`` for rows with an ad and an event time."""
     rows = log.filter(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "ad_id", utc_day().alias("day"), "cookie_id", *MEASURES)
-    rows, tasks = spread(rows, "cookie_id")
-    return sketch_rollup(rows, ["ad_id", "day"], lg_k=lg_k, fan_in=fan_in, map_tasks=tasks)
+    return sketch_rollup(rows, ["ad_id", "day"], lg_k=lg_k, fan_in=fan_in)
 
 
 def daily_ad_reach(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -78,10 +77,9 @@ def weekly_segment_rollup(log: DataFrame, lg_k: int = DEFAULT_LG_K, fan_in=DEFAU
     """
     rows = log.filter(F.col("event_time").isNotNull()).select(
         utc_day().alias("day"), "cookie_id", *MEASURES, "segments")
-    rows, tasks = spread(rows, "cookie_id")
     pairs = rows.select(iso_week_start().alias("week_start"), "cookie_id", *MEASURES,
                         F.explode("segments").alias("segment"))
-    rolled = sketch_rollup(pairs, ["week_start", "segment"], lg_k=lg_k, fan_in=fan_in, map_tasks=tasks)
+    rolled = sketch_rollup(pairs, ["week_start", "segment"], lg_k=lg_k, fan_in=fan_in)
     return rolled.select("week_start", "segment", "cookies_sketch",
                          sketch_size("cookies_sketch").alias("reach"), *MEASURES)
 

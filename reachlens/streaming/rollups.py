@@ -133,10 +133,6 @@ def merge_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
     clock = max(known) if known else None
     partial = counted_rows(batch, lateness_hours).groupBy(*WINDOW_KEYS).agg(
         build_sketch("cookie_id", lg_k).alias("cookies_sketch"), *[F.sum(m).alias(m) for m in MEASURES])
-    if prev_clock is not None:
-        closed_before = (F.unix_micros("window_start") + F.lit((1 + lateness_hours) * MICROS_PER_HOUR)
-                         <= F.lit(prev_clock))
-        partial = partial.filter(~closed_before)
     cols = [*WINDOW_KEYS, "cookies_sketch", *MEASURES]
     current = versioned.current_version(spark, table_path)
     rows = partial.select(*cols)
@@ -157,10 +153,19 @@ def merge_hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tab
     versioned.commit(spark, table_path, seq, tag, open_path, clock, emitted)
 
 
-def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:
-    """Emitted windows: ``ad_id, window_start, reach, impressions, clicks``."""
+def read_hourly(spark: SparkSession, table_path: str, lg_k: int = DEFAULT_LG_K,
+                include_open: bool = False) -> DataFrame:
+    """Emitted windows: ``ad_id, window_start, reach, impressions, clicks``.
+
+    ``include_open`` adds the windows that later rows may still change.  Rows
+    that arrived in time but were read after their window was emitted are
+    emitted again as a part of it, so the parts of a window are merged here.
+    """
     schema = _HOURLY_SCHEMA
     paths = [c.extra for c in versioned.commits(spark, table_path) if c.extra]
+    still_open = versioned.current_version(spark, table_path)
+    if include_open and still_open:
+        paths.append(still_open)
     existing = []
     for p in paths:
         try:
@@ -172,16 +177,22 @@ def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:
         df = spark.createDataFrame([], schema)
     else:
         df = spark.read.schema(schema).parquet(*existing)
-    return df.select("ad_id", "window_start", sketch_size("cookies_sketch").alias("reach"), *MEASURES)
+    merged = df.groupBy(*WINDOW_KEYS).agg(
+        merge_sketches("cookies_sketch", lg_k).alias("cookies_sketch"), *[F.sum(m).alias(m) for m in MEASURES])
+    return merged.select(*WINDOW_KEYS, sketch_size("cookies_sketch").alias("reach"), *MEASURES)
 
 
 def hourly_reach_stream(spark: SparkSession, source_path: str, table_path: str, lateness_hours: int = 2,
                         lg_k: int = DEFAULT_LG_K, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> DataFrame:
-    """Stream the log into hourly reach per ad; return the windows emitted so far."""
+    """Stream the log into hourly reach per ad; return its windows.
+
+    With ``available_now`` the source is read to its end and the windows still
+    open then are returned too; they stay open for the next run.
+    """
     def handler(batch: DataFrame, batch_id: int) -> None:
         merge_hourly_batch(spark, batch, batch_id, table_path, lateness_hours, lg_k)
 
     _run(log_stream(spark, source_path, max_files_per_trigger), handler,
          os.path.join(table_path, "_checkpoint"), available_now)
-    return read_hourly(spark, table_path)
+    return read_hourly(spark, table_path, lg_k, include_open=available_now)

@@ -30,18 +30,6 @@ def string_array(values: Iterable[str] | None) -> Column:
     return F.array(*[F.lit(v) for v in vals]).cast("array<string>")
 
 
-def isin_list(col, values: Iterable[str] | None) -> Column:
-    """``col`` equals one of the values exactly; an empty list matches nothing.
-
-    NULL never matches: the result is false rather than NULL, so it can be
-    negated safely.
-    """
-    vals = list(dict.fromkeys(as_list(values)))
-    if not vals:
-        return F.lit(False)
-    return F.coalesce(as_column(col).isin(vals), F.lit(False))
-
-
 def clean_list(col: str) -> Column:
     """A list column with NULL elements and repeats removed; NULL becomes empty."""
     return F.coalesce(

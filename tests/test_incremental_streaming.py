@@ -136,8 +136,28 @@ def test_hourly_stream_drops_late_rows_and_restarts(spark):
     stream.hourly_reach_stream(spark, source, table, max_files_per_trigger=1)
     os.link(os.path.join(staging, "log-1.parquet"), os.path.join(source, "log-1.parquet"))
     got = stream.hourly_reach_stream(spark, source, table, max_files_per_trigger=1)
-    rows = sorted(((r["ad_id"], r["window_start"].replace(tzinfo=None) if r["window_start"].tzinfo else
-                    r["window_start"], r["reach"], r["impressions"], r["clicks"])
-                   for r in got.withColumn("window_start", F.col("window_start")).collect()), key=repr)
-    assert [r[:1] + r[2:] for r in rows] == [r[:1] + r[2:] for r in _hourly_brute_force(ROWS)]
-    assert len(rows) == len({(r[0], r[1]) for r in rows})
+    assert _hourly_rows(got) == _hourly_brute_force(ROWS)
+
+
+def _hourly_rows(df):
+    """Collected windows, their start as UTC."""
+    epoch = dt.datetime(1970, 1, 1)
+    rows = df.withColumn("window_start", F.unix_micros("window_start")).collect()
+    return sorted(((r["ad_id"], epoch + dt.timedelta(microseconds=r["window_start"]), r["reach"], r["impressions"],
+                    r["clicks"]) for r in rows), key=repr)
+
+
+def test_hourly_stream_returns_windows_still_open(spark):
+    """Without late rows nothing closes the last windows, and files may arrive out of order."""
+    start = dt.datetime(2026, 3, 2, 10, 5, tzinfo=dt.timezone.utc)
+    rows = [("ad-1", "s", f"c{h}", 1, 0, None, start + dt.timedelta(hours=h), start + dt.timedelta(hours=h, minutes=2))
+            for h in range(8)]
+    source = os.path.join(tempfile.mkdtemp(prefix="hourly-open-"), "landing")
+    os.makedirs(source)
+    staging = tempfile.mkdtemp(prefix="hourly-open-src-")
+    _write_parts(spark, staging, [rows[4:], rows[:4]])
+    table = tempfile.mkdtemp(prefix="hourly-open-table-")
+    for k in range(2):
+        os.link(os.path.join(staging, f"log-{k}.parquet"), os.path.join(source, f"log-{k}.parquet"))
+        got = stream.hourly_reach_stream(spark, source, table)
+    assert _hourly_rows(got) == _hourly_brute_force(rows)

@@ -27,6 +27,25 @@ def test_audience_filter_reaches_scan(spark, tiny_dir):
     assert "PushedFilters: [Or(EqualTo(ad_id,ad-x),EqualTo(site_id,site.example))]" in plan
 
 
+@pytest.mark.parametrize("name", [
+    "audience_estimate", "audience_intersection", "audience_exclusion", "segments_intersection", "segment_profile_sorted",
+])
+def test_audience_filter_reaches_scan_of_many_splits(spark, tiny_dir, tmp_path, name):
+    for table in ("ad_catalog", "segment_catalog", "audience_requests"):
+        spark.read.parquet(f"{tiny_dir}/{table}.parquet").write.parquet(str(tmp_path / f"{table}.parquet"))
+    log = spark.read.parquet(f"{tiny_dir}/impression_log.parquet")
+    log.repartition(80).write.parquet(str(tmp_path / "impression_log.parquet"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 28))  # one split per file
+    try:
+        df = getattr(jobs, name)(spark, str(tmp_path), ads=["ad-x"], sites=["site.example"])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert "Or(EqualTo(ad_id,ad-x),EqualTo(site_id,site.example))" in plan
+    assert "hashpartitioning(cookie_id" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark, tiny_dir):
     plan = _plan(jobs.segments_estimate_raw(spark, tiny_dir, segments=["a:b"]))
     assert "ReadSchema: struct<cookie_id:string,impressions:bigint,clicks:bigint,segments:array<string>>" in plan
