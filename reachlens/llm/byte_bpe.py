@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding by replaying the merges over a whole vocabulary.
 
 Texts repeat their words, so a word is encoded once for all its places.  Every
-task collects the distinct words of its texts (in slices of bounded size), lays
-their bytes out in one long array, and keeps an inverted index from each token
-pair that can merge to the places where it stands.  Merges are then applied in
+task numbers the distinct words of its texts, lays their bytes out in one long
+array, and keeps an inverted index from each token pair that can merge to the
+places where it stands.  Merges are then applied in
 rank order, each to all its places at once, and only the pairs beside a merged
 place are looked up again.
 """
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reachlens.llm.common import read
 
@@ -30,8 +31,12 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 RANK_FILE = "byte_bpe_50k.tiktoken"
-#: Characters of text whose words share one replay.
-SLICE_CHARS = 12_000_000
+#: Words, each held as a number of four bytes, whose texts share one replay in a task.
+HELD_WORDS = 4_000_000
+#: A task replays earlier and starts its vocabulary anew beyond this many distinct words.
+VOCABULARY_WORDS = 200_000
+#: Words of the texts that are put out together.
+OUTPUT_WORDS = 500_000
 
 #: Stands between words: it merges with nothing.
 GAP = 1 << 20
@@ -142,38 +147,70 @@ def encode_words(words: Iterable[bytes], merges: Merges) -> tuple[np.ndarray, np
     return tokens[kept], starts
 
 
-def encode_texts(texts: list[str], pattern, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts in one array, and where each text starts in it."""
-    numbers: dict[str, int] = defaultdict(itertools.count().__next__)  # numbers new words as they come
-    parts = [np.fromiter(map(numbers.__getitem__, pattern.findall(text)), np.int32) for text in texts]
-    word_counts = np.array([0, *map(len, parts)])
-    used = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-    del parts
-    vocabulary, starts = encode_words([word.encode() for word in numbers], merges)
-    lengths = np.diff(starts)[used]
-    ends = np.cumsum(lengths)
-    shift = np.repeat((starts[used] - (ends - lengths)).astype(np.int32), lengths)
-    tokens = vocabulary[shift + np.arange(len(shift), dtype=np.int32)]
-    return tokens, np.concatenate([[0], ends])[np.cumsum(word_counts)]
-
-
-def slices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts, cut so that a slice holds about ``limit`` characters and whole texts."""
-    for batch in batches:
-        texts = [text or "" for text in batch.column(1).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= limit or i == len(texts) - 1:
-                yield batch.column(0).slice(start, i + 1 - start), texts[start : i + 1]
-                start, size = i + 1, 0
+class Vocabulary:
+    """Numbers for words, and the tokens of every word once ``replay`` has run."""
+
+    def __init__(self, pattern, merges: Merges):
+        self.pattern, self.merges = pattern, merges
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = defaultdict(itertools.count().__next__)  # numbers new words as they come
+        self.tokens, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def words_of(self, text: str) -> np.ndarray:
+        return np.fromiter(map(self.numbers.__getitem__, self.pattern.findall(text)), np.int32)
+
+    def replay(self) -> None:
+        """Encode the words that are new since the last replay."""
+        new = [word.encode() for word in itertools.islice(self.numbers, len(self.starts) - 1, None)]
+        if new:
+            tokens, starts = encode_words(new, self.merges)
+            self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+            self.tokens = np.concatenate([self.tokens, tokens])
+
+    def encode(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all texts, given as word numbers, in one array, and where each text starts in it."""
+        words = np.concatenate(texts)
+        first = self.starts[words]
+        lengths = self.starts[words + 1] - first
+        ends = np.cumsum(lengths)
+        at = np.repeat(first - (ends - lengths), lengths) + np.arange(lengths.sum())
+        return self.tokens[at], np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
+
+
+def encode_texts(
+    rows: Iterable[tuple[object, str]], vocabulary: Vocabulary, held_words: int
+) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Ids of some rows (id, text) with their tokens and where each row's start, until all rows are out."""
+    ids, texts, held = [], [], 0
+
+    def release() -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+        vocabulary.replay()
+        part = np.cumsum([0, *map(len, texts)])[:-1] // OUTPUT_WORDS
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for start, end in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
+            yield ids[start:end], *vocabulary.encode(texts[start:end])
+
+    for row_id, text in rows:
+        ids.append(row_id)
+        texts.append(vocabulary.words_of(text))
+        held += len(texts[-1])
+        full = len(vocabulary.numbers) > VOCABULARY_WORDS
+        if full or held > held_words:
+            yield from release()
+            ids, texts, held = [], [], 0
+            if full:
+                vocabulary.clear()
+    if ids:
+        yield from release()
 
 
 def _rank_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-def encode(docs: DataFrame, rank_path: str | None = None, slice_chars: int = SLICE_CHARS) -> DataFrame:
+def encode(docs: DataFrame, rank_path: str | None = None, held_words: int = HELD_WORDS) -> DataFrame:
     """doc_id, n_tokens and ids (array of int) of every row's text.
 
     The ids equal those of ordinary byte-level BPE without special tokens.  A
@@ -185,15 +222,30 @@ def encode(docs: DataFrame, rank_path: str | None = None, slice_chars: int = SLI
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        pattern, merges = regex.compile(SPLIT_PATTERN), Merges(load_ranks(_rank_path(rank_path)))
-        for ids, texts in slices(batches, slice_chars):
-            tokens, starts = encode_texts(texts, pattern, merges)
+        vocabulary = Vocabulary(regex.compile(SPLIT_PATTERN), Merges(load_ranks(_rank_path(rank_path))))
+        rows = (
+            (doc_id, text.as_py() or "")
+            for batch in batches
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
+        )
+        for ids, tokens, starts in encode_texts(rows, vocabulary, held_words):
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens, pa.int32()))
-            counts = pa.array(np.diff(starts), pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, counts, lists], ["doc_id", "n_tokens", "ids"])
+            columns = [pa.array(ids, id_type), pa.array(np.diff(starts), pa.int64()), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+
+    id_field = docs.schema["doc_id"]
+    id_type = to_arrow_type(id_field.dataType)
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {id_field.dataType.simpleString()}, n_tokens long, ids array<int>"
+    )
+
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long, ids array<int>")
+def lists_of(ids: pa.ListArray) -> Iterator[np.ndarray]:
+    """The ids of every row; none for NULL.  Far quicker than Arrow's own conversion to Python lists."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    for start, end in itertools.pairwise([0, *np.cumsum(lengths).tolist()]):
+        yield flat[start:end]
 
 
 def decode(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
@@ -202,7 +254,7 @@ def decode(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in load_ranks(_rank_path(rank_path)).items()}
         for batch in batches:
-            decoded = [b"".join(map(token_bytes.__getitem__, ids or ())) for ids in batch["ids"].to_pylist()]
+            decoded = [b"".join(map(token_bytes.__getitem__, ids.tolist())) for ids in lists_of(batch["ids"])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"]
             )
@@ -222,9 +274,7 @@ def digests(decoded: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["ids"]
-            ids, cuts = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_pylist()
-            of_ids = [hashlib.sha256(ids[a:b]).hexdigest() for a, b in itertools.pairwise(cuts)]
+            of_ids = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists_of(batch["ids"])]
             columns = [batch["doc_id"], batch["n_tokens"], pa.array(of_ids, pa.string()), batch["decoded"]]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded"])
 

@@ -127,7 +127,7 @@ def test_tokens_match_the_library_and_decode_back(spark, prose):
     )
     texts = [*ODD_TEXTS, *prose, "aaaa" * 99 + "abab" * 50, "it's 漢字 🎉\n\n  x", "<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in byte_bpe.decode(byte_bpe.encode(docs, path, slice_chars=5000), path).collect():
+    for row in byte_bpe.decode(byte_bpe.encode(docs, path, held_words=1000), path).collect():
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
