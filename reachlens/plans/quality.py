@@ -35,7 +35,8 @@ def unknown_segments(log: DataFrame, segment_catalog: DataFrame) -> DataFrame:
     unknown = listed.join(catalog, "segment", "left_anti")
     volume = unknown.groupBy("segment").agg(
         F.count("*").alias("rows"), F.count_distinct("cookie_id").cast("bigint").alias("cookies"))
-    loose = catalog.select(loose_name("segment").alias("loose"), F.col("segment").alias("catalog_segment"))
+    # catalog names may differ only in case or spaces: the first one stands for all
+    loose = catalog.groupBy(loose_name("segment").alias("loose")).agg(F.min("segment").alias("catalog_segment"))
     return volume.join(loose, loose_name("segment") == F.col("loose"), "left").select(
         "segment", "rows", "cookies", "catalog_segment")
 
@@ -50,7 +51,7 @@ def orphan_ads(log: DataFrame, ad_catalog: DataFrame) -> DataFrame:
         F.count("*").alias("rows"), F.sum("impressions").alias("impressions"))
     ids = ad_catalog.select("ad_id")
     orphans = per_ad.join(ids, "ad_id", "left_anti")
-    lowered = ids.select(F.lower("ad_id").alias("lower_id"), F.col("ad_id").alias("catalog_ad_id"))
+    lowered = ids.groupBy(F.lower("ad_id").alias("lower_id")).agg(F.min("ad_id").alias("catalog_ad_id"))
     return orphans.join(lowered, F.lower("ad_id") == F.col("lower_id"), "left").select(
         "ad_id", "rows", "impressions", "catalog_ad_id")
 
