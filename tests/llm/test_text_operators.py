@@ -133,6 +133,19 @@ def test_tokens_match_the_library_and_decode_back(spark, prose):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_tokens_stay_right_when_the_vocabulary_starts_anew(prose, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "VOCABULARY_WORDS", 50)
+    monkeypatch.setattr(byte_bpe, "OUTPUT_WORDS", 100)
+    ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = byte_bpe.Vocabulary(regex.compile(byte_bpe.SPLIT_PATTERN), byte_bpe.Merges(ranks))
+    texts = ["", "a b", *prose, "", "a b a b", ""]
+    got = {}
+    for ids, tokens, starts in byte_bpe.encode_texts(enumerate(texts), vocabulary, held_words=10_000):
+        got |= {i: tokens[a:b].tolist() for i, a, b in zip(ids, starts, starts[1:])}
+    assert got == {i: library.encode_ordinary(text) for i, text in enumerate(texts)}
+
+
 def test_contained_items(spark, prose):
     item, edited = prose[0], prose[1].split()
     edited[20] = "changed"
