@@ -197,13 +197,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One document of every group of near duplicates, the one with the smallest doc_id; all columns stay."""
+    """One document of every group of near duplicates, the one with the smallest doc_id; all columns stay.
+
+    Rows are told apart by doc_id and text, so a doc_id that is NULL (it comes
+    last) or stands for several texts costs no other group its document.
+    """
     name = free_name(docs, "key")
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias(name)
-    groups = near_duplicates(docs, shingle_words, radius)
-    firsts = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(key)
-    kept = docs.select("*", key).join(firsts, name, "left_semi")
-    return kept.dropDuplicates([name]).select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn(name, key)
+    groups = near_duplicates(keyed.select(F.col(name).alias("doc_id"), "text"), shingle_words, radius)
+    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(name))
+    return keyed.join(firsts, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,13 @@ def test_simhash_groups_match_brute_force(spark, prose):
     assert {r["doc_id"]: r["component_id"] for r in rows} == component
 
 
+def test_one_document_stays_per_group_of_near_duplicates(spark, prose):
+    one, other, third, fourth = prose[:4]
+    rows = [(2, one), (1, one), (1, one), (1, other), (None, third), (None, fourth), (3, third), (None, None)]
+    kept = simhash_dedup.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one), (1, other), (3, third), (None, fourth), (None, None)])
+
+
 def test_large_buckets_are_compared_in_parts(spark):
     rng = np.random.default_rng(1)
     near = [int(5 ^ (1 << int(a)) ^ (1 << int(b))) for a, b in rng.integers(0, 60, (400, 2))]
