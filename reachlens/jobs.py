@@ -24,7 +24,7 @@ from reachlens.operators import audience as aud
 from reachlens.operators import filters, rollups, segments
 from reachlens.operators import sketch_ops
 from reachlens.plans import exact as exact_plans
-from reachlens.plans import incremental, profiles, quality, reports, requests, timeline
+from reachlens.plans import incremental, profiles, quality, reports, requests, segment_trend, timeline
 from reachlens.streaming import rollups as stream_rollups
 from reachlens.sources import impression_log as il
 from reachlens.sources import rollup_store, tables
@@ -440,6 +440,11 @@ def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.campaign_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
 
 
+def campaign_incremental_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog campaign's cookies that its advertiser's other campaigns do not reach."""
+    return reports.campaign_incremental_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
 def advertiser_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and measures of every advertiser."""
     return reports.advertiser_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
@@ -547,6 +552,17 @@ def weekly_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.weekly_segment_rollup(_log(spark, data_dir))
 
 
+def segment_reach_trend(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Week-over-week change of every segment's reach.
+
+    ``table_path`` keeps the weekly sketches between runs; each run then reads
+    only what the log gained since the last one.
+    """
+    path = table_path or new_table_path(spark, "segment_weeks")
+    segment_trend.update_weeks(spark, _log(spark, data_dir), path)
+    return segment_trend.segment_reach_trend(segment_trend.read_weeks(spark, path))
+
+
 def late_arrival_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arriving rows per event day."""
     return timeline.late_arrival_summary(_log(spark, data_dir))

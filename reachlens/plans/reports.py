@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
+from reachlens.functions.sketches import (
+    DEFAULT_LG_K, build_sketch, merge_sketches, sketch_difference_size, sketch_size, sketch_union)
 from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, exact_rollup, sketch_rollup
 from reachlens.operators.segments import explode_segments
 
@@ -61,6 +62,24 @@ def campaign_reach(log: DataFrame, catalog: DataFrame, lg_k: int = DEFAULT_LG_K,
         *[F.coalesce(F.col(m), _zero()).alias(m) for m in MEASURES])
 
 
+def campaign_incremental_reach(log: DataFrame, catalog: DataFrame, lg_k: int = DEFAULT_LG_K,
+                               fan_in=DEFAULT_FAN_IN) -> DataFrame:
+    """Per catalog campaign: its reach, and the part that the advertiser's other campaigns do not reach.
+
+    The others' cookies are the union of all campaigns before and all after it,
+    two running unions, so the work grows with the campaigns and not their pairs.
+    """
+    merged = _catalog_reach(log, catalog, ["advertiser_id", "campaign_id"], lg_k, fan_in)
+    in_order = Window.partitionBy("advertiser_id").rowsBetween(Window.unboundedPreceding, -1)
+    before, after = (
+        merge_sketches("cookies_sketch", lg_k).over(in_order.orderBy(order))
+        for order in (F.asc("campaign_id"), F.desc("campaign_id")))
+    others = merged.withColumn("others", sketch_union(before, after, lg_k))
+    return others.select(
+        "advertiser_id", "campaign_id", sketch_size("cookies_sketch").alias("reach"),
+        sketch_difference_size("cookies_sketch", "others").alias("incremental_reach"))
+
+
 def advertiser_reach(log: DataFrame, catalog: DataFrame, lg_k: int = DEFAULT_LG_K,
                      fan_in=DEFAULT_FAN_IN) -> DataFrame:
     """Per advertiser: its name, number of catalog campaigns, reach once across campaigns."""

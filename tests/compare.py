@@ -14,7 +14,7 @@ TABLES = ["impression_log", "ad_catalog", "segment_catalog", "audience_requests"
 
 #: Columns holding sketch estimates (or values derived from one): compared
 #: within the sketch error bound rather than exactly.
-ESTIMATED = {"reach", "overlap", "remaining", "campaigns", "frequency"}
+ESTIMATED = {"reach", "overlap", "remaining", "campaigns", "frequency", "incremental_reach"}
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -77,7 +77,7 @@ def _close(a, b, col, n_bound: int) -> bool:
         if col in ESTIMATED:
             tol = max(tol, 0.08 * abs(b) + 1)
         return math.isclose(a, b, abs_tol=tol)
-    if col in ("overlap", "remaining"):
+    if col in ("overlap", "remaining", "incremental_reach"):
         return abs(a - b) <= 4 * math.sqrt(max(b, 1) * max(n_bound, 1) / 2048) + 1
     if col in ESTIMATED:
         return abs(a - b) <= 0.08 * abs(b) + 1
