@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from reachlens.llm.common import read
@@ -248,36 +247,47 @@ def lists_of(ids: pa.ListArray) -> Iterator[np.ndarray]:
         yield flat[start:end]
 
 
+def bytes_of(ids: pa.ListArray, token_bytes: dict[int, bytes]) -> list[bytes]:
+    """The bytes that every row's ids stand for."""
+    return [b"".join(map(token_bytes.__getitem__, row.tolist())) for row in lists_of(ids)]
+
+
+def load_tokens(path: str) -> dict[int, bytes]:
+    """Token bytes by rank."""
+    return {rank: token for token, rank in load_ranks(path).items()}
+
+
 def decode(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
     """``encoded`` (doc_id, n_tokens, ids) with the bytes its ids stand for; NULL ids give no bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {rank: token for token, rank in load_ranks(_rank_path(rank_path)).items()}
+        token_bytes = load_tokens(_rank_path(rank_path))
         for batch in batches:
-            decoded = [b"".join(map(token_bytes.__getitem__, ids.tolist())) for ids in lists_of(batch["ids"])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"]
-            )
+            decoded = pa.array(bytes_of(batch["ids"], token_bytes), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(run, f"{schema}, decoded binary")
 
 
-def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token count of every document, with digests of its ids and of the text decoded from them."""
-    decoded = decode(encode(read(spark, data_dir, "documents")))
-    return digests(decoded)
-
+def digests(encoded: DataFrame, rank_path: str | None = None) -> DataFrame:
+    """SHA-256 of the ids (little-endian unsigned 32-bit) and of the bytes decoded from them.
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """SHA-256 of the ids (little-endian unsigned 32-bit) and of the decoded bytes."""
+    The bytes are hashed where they are decoded, so only digests leave the task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = load_tokens(_rank_path(rank_path))
         for batch in batches:
             of_ids = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in lists_of(batch["ids"])]
-            columns = [batch["doc_id"], batch["n_tokens"], pa.array(of_ids, pa.string()), batch["decoded"]]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded"])
+            of_bytes = [hashlib.sha256(decoded).hexdigest() for decoded in bytes_of(batch["ids"], token_bytes)]
+            columns = [batch["doc_id"], batch["n_tokens"], pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
-    kind = decoded.schema["doc_id"].dataType.simpleString()
-    hashed = decoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded binary")
-    return hashed.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    return digests(encode(read(spark, data_dir, "documents")))

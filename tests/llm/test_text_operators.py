@@ -134,10 +134,17 @@ def test_tokens_match_the_library_and_decode_back(spark, prose):
     )
     texts = [*ODD_TEXTS, *prose, "aaaa" * 99 + "abab" * 50, "it's 漢字 🎉\n\n  x", "<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in byte_bpe.decode(byte_bpe.encode(docs, path, held_words=1000), path).collect():
+    encoded = byte_bpe.encode(docs, path, held_words=1000)
+    for row in byte_bpe.decode(encoded, path).collect():
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    for row in byte_bpe.digests(encoded, path).collect():
+        text = texts[row["doc_id"]] or ""
+        ids = library.encode_ordinary(text)
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        assert tuple(row)[1:] == (len(ids), sha(packed), sha(text.encode()))
 
 
 def test_tokens_stay_right_when_the_vocabulary_starts_anew(prose, monkeypatch):
