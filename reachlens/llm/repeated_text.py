@@ -6,13 +6,11 @@ dictionary (each distinct phrase once, with its number of places) then replace
 the corpus: highly repetitive text shrinks to a few dictionary entries.
 
 Phrases overlap by one byte less than the length searched for, so every string
-of that length lies inside one phrase and no phrase suffix that long is a prefix
-of another unless both go on alike.  A phrase with several places is repeated
-throughout.  The other dictionary entries that share their trigger string are
-put into suffix order; neighbours in that order with a long enough common prefix
-are repeated strings.  Suffixes that are equal to their phrase's end would be
-told apart by the order of the parse behind them, which only the count of places
-has to supply here.
+of that length lies inside one phrase, and equal strings lie in phrases with the
+same trigger string.  A phrase with several places is repeated throughout.  The
+other dictionary entries that share their trigger string are compared by hashes
+of their strings, first of neighbouring strings together, then of single ones.
+Hashes are only ever counted, so no task has to hold what a trigger has in common.
 """
 
 from __future__ import annotations
@@ -24,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as content_hash
+from xxhash import xxh3_128_digest as string_hash
 from zstandard import compress, decompress
 
 from reachlens.llm.common import in_slices, read, stored
@@ -31,9 +30,8 @@ from reachlens.llm.common import in_slices, read, stored
 LENGTH = 400
 #: Text parsed at once; longer documents are parsed in overlapping pieces.
 PIECE_BYTES = 1 << 20
-#: Suffixes sorted at once in a task, and phrases of one trigger that a task compares.
-SORTED_AT_ONCE = 100_000
-PHRASES_PER_TASK = 2_000
+#: Strings that start side by side and are first compared as one.
+SECTION = 16
 
 _random = np.random.default_rng(7)
 BYTE_VALUES = _random.integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -126,86 +124,105 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def repeated_suffixes(texts: list[bytes], places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(phrase, offset) of the suffixes whose first ``length`` bytes also start another suffix.
+def told_apart(strings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of strings with several places, and what is left to compare.
 
-    Sorts the suffixes by these bytes and compares neighbours.  Strings can only
-    be equal when their trigger lies equally far inside, so large inputs are
-    sorted in slices by that distance.
+    ``strings`` has row, start, size, place, trigger and phrase.  What is left is
+    each distinct phrase once, where its trigger has others too.
     """
-    sizes = np.fromiter(map(len, texts), np.int64)
-    windows = sizes - length + 1
-    bases = np.repeat(np.cumsum(sizes) - sizes, windows)
-    phrase = np.repeat(np.arange(len(texts)), windows)
-    offset = np.arange(len(phrase)) - np.repeat(np.cumsum(windows) - windows, windows)
-    suffixes = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), length)
-    distance = places[phrase] - offset
-    repeated = np.zeros(len(phrase), bool)
-    rounds = len(phrase) // SORTED_AT_ONCE + 1
-    for part in range(rounds):
-        chosen = np.flatnonzero(distance % rounds == part)
-        if len(chosen) < 2:
-            continue
-        strings = suffixes[bases[chosen] + offset[chosen]].view(f"S{length}").ravel()
-        order = np.argsort(strings)
-        equal = strings[order[1:]] == strings[order[:-1]]
-        repeated[chosen[order[1:][equal]]] = repeated[chosen[order[:-1][equal]]] = True
-    return phrase[repeated], offset[repeated]
+    # stored, so that the join can split a trigger that much of the corpus shares
+    common = stored(strings.groupBy("trigger").count().filter("count > 1").select("trigger"), "common-triggers")
+    places = stored(strings.join(common, "trigger"), "common-phrases")
+    first = F.min(F.struct("row", "start", "size", "place")).alias("first")
+    dictionary = places.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), first)
+    dictionary = stored(dictionary.select("trigger", "phrase", "n", "first.*"), "dictionary")
+    several = dictionary.filter("n > 1").select("trigger", "phrase")
+    whole = places.join(several, ["trigger", "phrase"]).select("row", "start", (F.col("start") + F.col("size")).alias("end"))
+    ambiguous = dictionary.groupBy("trigger").count().filter("count > 1").select("trigger")
+    return whole, dictionary.join(ambiguous, "trigger")
 
 
-def compared(phrases: DataFrame, length: int) -> DataFrame:
-    """Spans (row, start, end) that dictionary phrases share with others of the same trigger.
+def sections(phrases: DataFrame, length: int) -> DataFrame:
+    """``phrases`` (row, place, text) cut into overlapping sections of few strings, in the form of a parse.
 
-    A trigger with very many phrases is spread over tasks by the distance of the
-    strings to their trigger, which equal strings have in common.
+    A section holds the strings that start ``SECTION`` places side by side,
+    counted from the trigger string.  What all of these have in common is its
+    trigger, so strings in sections of different triggers are never equal.
     """
-    per_trigger = phrases.groupBy("trigger").count().filter("count > 1")
-    parts = F.least(F.ceil(F.col("count") / PHRASES_PER_TASK), F.lit(length // 2 + 1)).cast("int")
-    cells = phrases.join(per_trigger, "trigger").withColumn("parts", parts)
-    cells = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = ["trigger", "part", "parts", "at", "start", "place", "text"]
-
-    def find(rows: pa.Table) -> pa.RecordBatch:
-        places = rows["place"].to_numpy()
-        phrase, offset = repeated_suffixes([decompress(t.as_py()) for t in rows["text"]], places, length)
-        own = (places[phrase] - offset) % rows["parts"].to_numpy()[phrase] == rows["part"].to_numpy()[phrase]
-        phrase, offset = phrase[own], offset[own]
-        # strings starting side by side make one span
-        new = np.ones(len(phrase), bool)
-        new[1:] = (phrase[1:] != phrase[:-1]) | (offset[1:] != offset[:-1] + 1)
-        firsts = np.flatnonzero(new)
-        lasts = np.append(firsts[1:], len(phrase))[: len(firsts)] - 1
-        starts = rows["start"].to_numpy()[phrase[firsts]]
-        return pa.RecordBatch.from_arrays(
-            [
-                rows["at"].combine_chunks().take(pa.array(phrase[firsts])),
-                pa.array((starts + offset[firsts]).astype(np.int32)),
-                pa.array((starts + offset[lasts] + length).astype(np.int32)),
-            ],
-            ["row", "start", "end"],
-        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            held = pa.concat_tables([t for t in (held, pa.Table.from_batches([batch])) if t is not None])
-            if len(held) >= PHRASES_PER_TASK:
-                cells = np.stack([held["trigger"].to_numpy(), held["part"].to_numpy().astype(np.int64)])
-                changes = np.flatnonzero((cells[:, 1:] != cells[:, :-1]).any(axis=0))
-                if len(changes):  # the last trigger may go on in the next batch
-                    yield find(held.slice(0, changes[-1] + 1))
-                    held = held.slice(changes[-1] + 1)
-        if held is not None and len(held):
-            yield find(held)
+            rows, numbers, hashes = [], [], []
+            for i, (place, text) in enumerate(zip(batch["place"].to_pylist(), batch["text"])):
+                text = decompress(text.as_py())
+                for section in range(max(0, place - len(text) + length) // SECTION, place // SECTION + 1):
+                    near = section * SECTION
+                    far = min(near + SECTION - 1, length - length // 2)
+                    start, end = max(0, place - far), min(len(text), place - near + length)
+                    rows.append(i)
+                    numbers.append((start, end - start, place - start))
+                    shared = content_hash(text[place - near : place - far + length], section)
+                    hashes.append((shared, content_hash(text[start:end])))
+            numbers = np.array(numbers, np.int32).reshape(-1, 3)
+            hashes = np.array(hashes, np.uint64).reshape(-1, 2).view(np.int64)
+            arrays = [pa.array(column) for column in (*numbers.T, *hashes.T)]
+            names = ["row", "start", "size", "place", "trigger", "phrase"]
+            yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(rows, pa.int64())), *arrays], names)
+
+    return phrases.select("row", "place", "text").mapInArrow(
+        run, "row long, start int, size int, place int, trigger long, phrase long"
+    )
+
 
-    grouped = cells.select(*columns).repartition("trigger", "part").sortWithinPartitions("trigger", "part")
-    kind = phrases.schema["at"].dataType.simpleString()
-    return grouped.mapInArrow(run, f"row {kind}, start int, end int")
+def single_strings(left: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """Every string of the sections ``left``: row, start and its 128-bit hash (high, low)."""
+    wanted = left.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("sections"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            rows, starts, digests = [], [], []
+            for i, (text, found) in enumerate(zip(batch["text"], batch["sections"].to_pylist())):
+                text = decompress(text.as_py())
+                for section in found:
+                    these = range(section["start"], section["start"] + section["size"] - length + 1)
+                    rows.extend([i] * len(these))
+                    starts.extend(these)
+                    digests.extend(string_hash(text[k : k + length]) for k in these)
+            hashes = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            arrays = [pa.array(np.array(starts, np.int32)), *(pa.array(column) for column in hashes.T)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(pa.array(rows, pa.int64())), *arrays], ["row", "start", "high", "low"]
+            )
+
+    return wanted.join(phrases, "row").select("row", "text", "sections").mapInArrow(
+        run, "row long, start int, high long, low long"
+    )
+
+
+def compared(phrases: DataFrame, length: int) -> DataFrame:
+    """Spans (row, start, end) that dictionary phrases share with others of the same trigger.
+
+    Only hashes are compared, by counting, so a trigger may have any number of
+    phrases.  Whole sections go first; their single strings are hashed only
+    where sections differ but may share some.
+    """
+    whole, left = told_apart(stored(sections(phrases, length), "sections"))
+    strings = stored(single_strings(left, phrases, length), "strings")
+    repeated = strings.groupBy("high", "low").count().filter("count > 1").select("high", "low")
+    single = strings.join(repeated, ["high", "low"]).select("row", "start", (F.col("start") + length).alias("end"))
+    # all strings of a phrase hold its trigger string, so together they cover one span
+    spans = whole.unionByName(single).groupBy("row").agg(F.min("start").alias("from"), F.max("end").alias("to"))
+    return spans.join(phrases.select("row", "at", "start"), "row").select(
+        F.col("at").alias("row"), (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")
+    )
 
 
 def phrase_texts(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
-    """``dictionary`` with the text of its phrases, compressed, cut from the packed documents."""
-    entry = F.struct("trigger", "start", "size", "place")
+    """The phrases of ``dictionary``, numbered (row), with their compressed text cut from the packed documents.
+
+    A repeated document gives its phrases again; all of their strings are repeated anyway.
+    """
+    entry = F.struct("start", "size", "place")
     wanted = dictionary.groupBy("row").agg(F.collect_list(entry).alias("entries"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,27 +234,17 @@ def phrase_texts(dictionary: DataFrame, texts: DataFrame) -> DataFrame:
                 at = batch["row"].take(pa.array([i] * len(entries)))
                 yield pa.RecordBatch.from_arrays([at, *columns, pa.array(cut, pa.binary())], ["at", *kinds, "text"])
 
-    kinds = {"trigger": pa.int64(), "start": pa.int32(), "place": pa.int32()}
+    kinds = {"start": pa.int32(), "place": pa.int32()}
     kind = dictionary.schema["row"].dataType.simpleString()
-    schema = f"at {kind}, trigger long, start int, place int, text binary"
-    # a repeated row is one place of its text for the dictionary
-    return wanted.join(texts, "row").select("row", "text", "entries").mapInArrow(run, schema).distinct()
+    schema = f"at {kind}, start int, place int, text binary"
+    cut = wanted.join(texts, "row").select("row", "text", "entries").mapInArrow(run, schema)
+    return cut.withColumn("row", F.monotonically_increasing_id())
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans (row, start, end in bytes) of ``docs`` (row, text) covered by strings with another place."""
-    parse_table = stored(parsed(docs, length), "parse")
-    # stored, so that the join can split a trigger that much of the corpus shares
-    common = stored(parse_table.groupBy("trigger").count().filter("count > 1").select("trigger"), "common-triggers")
-    places = stored(parse_table.join(common, "trigger"), "common-phrases")
-    first = F.min(F.struct("row", "start", "size", "place")).alias("first")
-    dictionary = places.groupBy("trigger", "phrase").agg(F.count("*").alias("n"), first)
-    dictionary = stored(dictionary.select("trigger", "phrase", "n", "first.*"), "dictionary")
-    several = dictionary.filter("n > 1").select("trigger", "phrase")
-    whole = places.join(several, ["trigger", "phrase"]).select("row", "start", (F.col("start") + F.col("size")).alias("end"))
-    ambiguous = dictionary.groupBy("trigger").count().filter("count > 1").select("trigger")
-    texts = phrase_texts(dictionary.join(ambiguous, "trigger"), packed(docs))
-    return whole.unionByName(compared(stored(texts, "phrase-texts"), length))
+    whole, left = told_apart(stored(parsed(docs, length), "parse"))
+    return whole.unionByName(compared(stored(phrase_texts(left, packed(docs)), "phrase-texts"), length))
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:

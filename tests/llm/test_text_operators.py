@@ -88,6 +88,18 @@ def test_repeated_strings_match_brute_force(spark, prose):
     assert got == expected
 
 
+def test_unique_text_around_a_common_passage_stays(spark):
+    rng = random.Random(3)
+    passage = "shared by thousands of documents"
+    own = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=30))
+    texts = [own() + passage + own() for _ in range(4200)]
+    # these two share one string more
+    texts += [f"{own()}k12345678{passage}l{own()}", f"{own()}m12345678{passage}n{own()}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    changed = repeated_text.remove_repeated(docs, 40).filter("n_removed > 0").collect()
+    assert {r["doc_id"]: (r["n_removed"], r["spans"][0]["start"]) for r in changed} == {4200: (40, 31), 4201: (40, 31)}
+
+
 def test_simhash_groups_match_brute_force(spark, prose):
     texts = [*ODD_TEXTS, *prose, *(p + " tail" for p in prose[:30]), *(p.upper() for p in prose[:5])]
     rows = simhash_dedup.near_duplicates(documents(spark, texts)).filter("doc_id is not null").distinct().collect()
