@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +37,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def with_mark(df: DataFrame, marks: DataFrame, key: str, how: str) -> DataFrame:
-    """Semi or anti join on a nullable key: NULL equals NULL, columns stay those of ``df``."""
-    mark = free_name(df, "mark")
-    other = marks.select(F.col(key).alias(mark)).distinct()
-    return df.join(other, F.col(key).eqNullSafe(F.col(mark)), how)
+def without(docs: DataFrame, find: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
+    """``docs`` without the rows whose doc_id ``find`` returns; all columns stay.
+
+    ``find`` gets doc_id, text and ``columns``.  Its doc_id also tells these
+    apart, so documents with no id or a shared one are judged each.
+    """
+    key, mark = free_name(docs, "key"), free_name(docs, "mark")
+    parts = [F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"), *columns]
+    keyed = docs.withColumn(key, F.struct(*parts))
+    found = find(keyed.select(F.col(key).alias("doc_id"), "text", *columns)).select(F.col("doc_id").alias(mark)).distinct()
+    return keyed.join(found, F.col(key) == F.col(mark), "left_anti").select(*docs.columns)
 
 
 def read(spark, data_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.llm.common import read, shingle_hashes, with_mark
+from reachlens.llm.common import read, shingle_hashes, without
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -122,7 +122,7 @@ def contained_items(
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no item, with all their columns."""
-    return with_mark(docs, contained_items(docs, items), "doc_id", "left_anti")
+    return without(docs, lambda rows: contained_items(rows, items))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachlens.llm.common import fits, read, stored, with_mark
+from reachlens.llm.common import fits, read, stored, without
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -144,8 +144,8 @@ def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns; rows sharing a doc_id go together if one fails."""
-    return with_mark(docs, judge_quality(docs).filter(~F.col("kept")), "doc_id", "left_anti")
+    """The documents that pass, with all their columns."""
+    return without(docs, lambda rows: judge_quality(rows).filter(~F.col("kept")), "lang", "source")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
