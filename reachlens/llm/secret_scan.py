@@ -1,7 +1,7 @@
 """Secret detection: a broad pattern proposes, a random forest removes the false positives.
 
-Any long run of key-like characters with a digit is a candidate.  Most are
-harmless (card and order numbers, checksums, paths, long identifiers), so a
+Private key blocks, values assigned to a credential word and any long run of
+key-like characters with a digit are candidates.  Most runs are harmless (card and order numbers, checksums, paths, long identifiers), so a
 random forest judges each by its length, its character transitions, how much of
 it dictionary words cover, whether it is part of a path, and the words around it.
 The forest is trained from labelled findings; where a corpus has none, findings
@@ -15,23 +15,37 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.llm.common import free_name, read, stored
 
 KEY_CHARACTERS = "A-Za-z0-9+/_-"
-CANDIDATE = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9])[{KEY_CHARACTERS}]{{16,}}={{0,2}}"
+LONG_RUN = rf"(?<![{KEY_CHARACTERS}])(?=[A-Za-z+/_-]*[0-9])[{KEY_CHARACTERS}]{{16,}}={{0,2}}"
+#: Words near a credential.
+CREDENTIAL_WORDS = (
+    r"(?i:token(?!i[sz])|secret(?!ar)|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|credential|auth(?!or))"
+)
+#: A whole private key, or the lines that are left of one that was cut off.
+KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_BLOCK = (
+    rf"-----BEGIN {KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_NAME}|(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{{40,}})*)"
+)
+#: What follows a credential word and a colon or equals sign, up to the closing quote or white space.
+ASSIGNED = (
+    rf"(?<=[:=]\s{{0,2}}[\"']?)(?<={CREDENTIAL_WORDS}\w{{0,20}}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'=]\S*(?<![.,;\"')\]}]))"
+)
+CANDIDATE = f"{KEY_BLOCK}|{ASSIGNED}|{LONG_RUN}"
 #: Formats that providers give to their keys and to nothing else.
-PROVIDER_KEYS = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
+PROVIDER_KEYS = r"^(?:-----BEGIN |(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
 CONTEXT = 40
 #: Labelled findings used for training, at most; larger tables are sampled.
 TRAINING_ROWS = 50_000
 THRESHOLD = 0.5
 MASK = "[secret]"
 
-#: Words near a credential, and near other long values.
-CREDENTIAL_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|pwd|api.?key|access.?key|private.?key|credential|auth)"
+#: Words near other long values.
 HARMLESS_WORDS = r"(?i)(?:sha\d*|md5|commit|checksum|digest|etag|uuid|guid|isbn|order|invoice|phone|card|version)"
 #: Words that make up identifiers and paths but not keys.
 DICTIONARY = (
@@ -49,18 +63,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     """Every candidate of every text: doc_id, value, start (characters) and the text before and after it."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select("doc_id", text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"))
-    # the pieces between the candidates hold their surroundings, and their lengths the positions
-    pieces = found.filter(F.size("values") > 0).select("doc_id", "values", F.split("text", CANDIDATE, -1).alias("between"))
-    around = F.transform(
-        "between",
-        lambda piece: F.struct(
-            F.length(piece).alias("length"), F.right(piece, F.lit(CONTEXT)).alias("before"), F.left(piece, F.lit(CONTEXT)).alias("after")
-        ),
-    )
-    lengths = pieces.select("doc_id", "values", around.alias("around")).withColumn(
+    # the lengths of the pieces between the candidates give the positions
+    gaps = F.transform(F.split("text", CANDIDATE, -1), F.length)
+    placed = found.filter(F.size("values") > 0).withColumn("gaps", gaps).withColumn(
         "starts",
         F.aggregate(
-            F.zip_with("values", F.slice("around", 1, F.size("values")), lambda v, a: F.struct(a["length"].alias("gap"), F.length(v).alias("size"))),
+            F.zip_with("values", F.slice("gaps", 1, F.size("values")), lambda v, gap: F.struct(gap.alias("gap"), F.length(v).alias("size"))),
             F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts")),
             lambda state, part: F.struct(
                 (state["end"] + part["gap"] + part["size"]).alias("end"),
@@ -69,11 +77,16 @@ def candidates(docs: DataFrame) -> DataFrame:
             lambda state: state["starts"],
         ),
     )
-    rows = lengths.select("doc_id", "around", "starts", F.posexplode("values").alias("k", "value"))
-    return rows.select(
-        "doc_id", "value", F.get("starts", F.col("k")).alias("start"),
-        F.get("around", F.col("k"))["before"].alias("before"), F.get("around", F.col("k") + 1)["after"].alias("after"),
-    )
+
+    def finding(value: Column, start: Column) -> Column:
+        first = F.greatest(start - CONTEXT, F.lit(0))
+        return F.struct(
+            value.alias("value"), start.alias("start"),
+            F.substr("text", first + 1, start - first).alias("before"),
+            F.substr("text", start + F.length(value) + 1, F.lit(CONTEXT)).alias("after"),
+        )
+
+    return placed.select("doc_id", F.explode(F.zip_with("values", "starts", finding)).alias("found")).select("doc_id", "found.*")
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -98,7 +111,8 @@ def with_features(findings: DataFrame) -> DataFrame:
 def labelled_by_rule(findings: DataFrame) -> DataFrame:
     """The findings whose surroundings leave no doubt, with their label (1: secret)."""
     assigned = F.col("before").rlike(CREDENTIAL_WORDS + r"\w*[\"']?\s*[:=]\s*[\"']?$")
-    mixed = F.col("value").rlike("[A-Za-z]")
+    # a plain word may be prose, as in "password: none"
+    mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[^A-Za-z]")
     issued = F.col("value").rlike(PROVIDER_KEYS)
     harmless = ~F.col("before").rlike(CREDENTIAL_WORDS)
     label = F.when(issued | (assigned & mixed), 1.0).when(harmless, 0.0)
@@ -144,16 +158,25 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in the text replaced by a mask; n_chars follows where it exists.
 
-    Rows sharing a doc_id are redacted alike.
+    Values that can only be keys are masked wherever they stand in the text.
     """
-    id_name, values = free_name(docs, "id"), free_name(docs, "secrets")
-    secrets = scan_secrets(docs).filter("secret").groupBy(F.col("doc_id").alias(id_name)).agg(
-        F.collect_set("value").alias(values)
+    key, id_name, values = free_name(docs, "key"), free_name(docs, "id"), free_name(docs, "secrets")
+    # places are those of one text, so rows are known by id and content
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    secrets = scan_secrets(keyed.select(F.col(key).alias("doc_id"), "text")).filter("secret")
+    secrets = secrets.groupBy(F.col("doc_id").alias(id_name)).agg(
+        F.collect_set(F.struct("start", "length", "value")).alias(values)
+    )
+    joined = keyed.join(secrets, F.col(key) == F.col(id_name), "left")
+    # from the last to the first, so that places stay right
+    last_first = F.sort_array(values, asc=False)
+    placed = F.aggregate(
+        last_first, F.col("text"), lambda text, s: F.overlay(text, F.lit(MASK), s["start"] + 1, s["length"])
     )
-    joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col(id_name)), "left")
+    keys = F.filter(F.transform(values, lambda s: s["value"]), lambda value: value.rlike(f"^{LONG_RUN}$"))
     # longer values first: one may be part of another
-    longest = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest, F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    longest = F.array_sort(keys, lambda a, b: F.length(b) - F.length(a))
+    masked = F.aggregate(longest, placed, lambda text, value: F.replace(text, value, F.lit(MASK)))
     found = F.col(values).isNotNull()
     changed = joined.withColumn("text", F.when(found, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:

@@ -227,6 +227,18 @@ def test_secrets_are_masked_and_numbers_are_not(spark):
     assert texts[0][found["start"] : found["start"] + found["length"]] == found["value"] == key(0)
 
 
+def test_key_blocks_and_short_passwords_are_masked(spark):
+    # keys, passwords and numbers made up for the test
+    line = lambda i: (hashlib.sha256(str(i).encode()).hexdigest() * 2)[:64]
+    block = lambda i: "-----BEGIN RSA PRIVATE KEY-----\n" + "\n".join(line(i + k) for k in range(5)) + "\n-----END RSA PRIVATE KEY-----"
+    texts = [f"a key:\n{block(i)}\nand text" for i in range(40)]
+    texts += [f"password = 'p{i}!x, y' and p" for i in range(40)]
+    texts += [f"order 4{i:015d} was sent, author: Kim" for i in range(80)]
+    docs = spark.createDataFrame([(i % 40, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = Counter(r["text"] for r in secret_scan.redact(docs).collect())
+    assert kept == Counter(["a key:\n[secret]\nand text"] * 40 + ["password = '[secret]' and p"] * 40 + texts[80:])
+
+
 def test_classifier_on_held_out_documents(spark, small_dir):
     scored = quality_classifier.document_scores(spark, small_dir)
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
