@@ -28,17 +28,22 @@ CREDENTIAL_WORDS = (
 )
 #: A whole private key, or the lines that are left of one that was cut off.
 KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# possessive throughout: Java's regex engine recurses over groups that it may have to repeat less often
 KEY_BLOCK = (
-    rf"-----BEGIN {KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_NAME}|(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{{40,}})*)"
+    rf"-----BEGIN {KEY_NAME}(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END {KEY_NAME}|(?:(?:\s|\\[nr])++[A-Za-z0-9+/=]{{40,}}+)*+)"
 )
 #: What follows a credential word and a colon or equals sign, up to the closing quote or white space.
 ASSIGNED = (
     rf"(?<=[:=]\s{{0,2}}[\"']?)(?<={CREDENTIAL_WORDS}\w{{0,20}}[\"']?\s{{0,2}}[:=]\s{{0,2}}[\"']?)"
-    r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|[^\s\"'=]\S*(?<![.,;\"')\]}]))"
+    r"(?:(?<=\")[^\"\r\n]+(?=\")|(?<=')[^'\r\n]+(?=')|(?!\w?[a-z]+[.,;]?[ \t]+[A-Za-z])[^\s\"'=]\S*(?<![.,;\"')\]}]))"
 )
-CANDIDATE = f"{KEY_BLOCK}|{ASSIGNED}|{LONG_RUN}"
+#: Signed web tokens: header, claims and signature.
+WEB_TOKEN = r"\beyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]*+"
+#: The password in an address, as in scheme://user:password@host.
+URL_PASSWORD = r"(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"
+CANDIDATE = f"{KEY_BLOCK}|{WEB_TOKEN}|{URL_PASSWORD}|{ASSIGNED}|{LONG_RUN}"
 #: Formats that providers give to their keys and to nothing else.
-PROVIDER_KEYS = r"^(?:-----BEGIN |(?:AKIA|ASIA)[A-Z0-9]{16}$|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
+PROVIDER_KEYS = r"^(?:-----BEGIN |(?:AKIA|ASIA)[A-Z0-9]{16}$|eyJ[\w-]+\.[\w-]+\.|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
 CONTEXT = 40
 #: Labelled findings used for training, at most; larger tables are sampled.
 TRAINING_ROWS = 50_000
@@ -108,14 +113,19 @@ def with_features(findings: DataFrame) -> DataFrame:
     )
 
 
+def certain() -> Column:
+    """Whether a finding has a provider's key format or is the password of an address."""
+    password = F.col("before").rlike(r"://[^\s:/@]*:$") & F.startswith("after", F.lit("@"))
+    return F.col("value").rlike(PROVIDER_KEYS) | password
+
+
 def labelled_by_rule(findings: DataFrame) -> DataFrame:
     """The findings whose surroundings leave no doubt, with their label (1: secret)."""
     assigned = F.col("before").rlike(CREDENTIAL_WORDS + r"\w*[\"']?\s*[:=]\s*[\"']?$")
     # a plain word may be prose, as in "password: none"
     mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[^A-Za-z]")
-    issued = F.col("value").rlike(PROVIDER_KEYS)
     harmless = ~F.col("before").rlike(CREDENTIAL_WORDS)
-    label = F.when(issued | (assigned & mixed), 1.0).when(harmless, 0.0)
+    label = F.when(certain() | (assigned & mixed), 1.0).when(harmless, 0.0)
     return findings.withColumn("label", label).filter("label is not null")
 
 
@@ -149,9 +159,11 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, threshold:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = found.withColumn("score", (F.col("credential_words") > 0).cast("double"))
+    # what only credentials look like needs no judgement
+    score = F.when(certain(), 1.0).otherwise(F.col("score"))
     return scored.select(
-        "doc_id", "start", F.col("length").cast("int").alias("length"), "value", "score",
-        (F.col("score") >= threshold).alias("secret"),
+        "doc_id", "start", F.col("length").cast("int").alias("length"), "value", score.alias("score"),
+        (score >= threshold).alias("secret"),
     )
 
 
