@@ -12,7 +12,10 @@ taken from the data: the audience of the request with the smallest
 ``request_id`` among those listing any ad or site, the segments of the request
 with the smallest ``request_id`` among those listing any segment, the ad with
 the most log rows (ties by ``ad_id``), and the first catalog segment in byte
-order.
+order.  A list given as None is an empty one.
+
+Tables that grow.  Jobs with a ``table_path`` keep their tables there and go on from
+them at the next call; left out, they start anew in a fresh folder.
 """
 
 from __future__ import annotations
@@ -23,8 +26,11 @@ from pyspark.sql import functions as F
 from reachlens.operators import audience as aud
 from reachlens.operators import filters, rollups, segments
 from reachlens.operators import sketch_ops
+from reachlens.plans import cookies as cookie_plans
+from reachlens.plans import erasure
 from reachlens.plans import exact as exact_plans
-from reachlens.plans import incremental, profiles, quality, reports, requests, segment_trend, timeline
+from reachlens.plans import incremental, profiles, quality, repair, reports, requests, segment_trend, timeline
+from reachlens.streaming import frequency_cap
 from reachlens.streaming import rollups as stream_rollups
 from reachlens.sources import impression_log as il
 from reachlens.sources import rollup_store, tables
@@ -34,6 +40,9 @@ from reachlens.util import as_list
 # ---------------------------------------------------------------------------
 # Parameters taken from the data
 
+#: Default of list parameters, as None is an empty list.
+FROM_DATA = object()
+
 
 def _first_request(spark: SparkSession, data_dir: str, condition) -> dict:
     requests = tables.audience_requests(spark, data_dir)
@@ -84,13 +93,14 @@ def first_catalog_segment(spark: SparkSession, data_dir: str) -> str | None:
 
 
 def _audience_params(spark, data_dir, ads, sites):
-    if ads is None and sites is None:
+    if ads is FROM_DATA and sites is FROM_DATA:
         return default_audience(spark, data_dir)
+    ads, sites = (None if given is FROM_DATA else given for given in (ads, sites))
     return as_list(ads), as_list(sites)
 
 
 def _segment_params(spark, data_dir, segs):
-    return default_segments(spark, data_dir) if segs is None else as_list(segs)
+    return default_segments(spark, data_dir) if segs is FROM_DATA else as_list(segs)
 
 
 # ---------------------------------------------------------------------------
@@ -114,19 +124,19 @@ def impression_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return il.curated(spark, target)
 
 
-def filter_ads_or_sites(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def filter_ads_or_sites(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Log rows whose ad or site is listed (default: the first request's lists)."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     return filters.filter_ads_or_sites(tables.impression_log(spark, data_dir), ads, sites)
 
 
-def filter_any_segment(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
+def filter_any_segment(spark: SparkSession, data_dir: str, segments=FROM_DATA) -> DataFrame:
     """Log rows listing any of the segments (default: the first request's segments)."""
     segs = _segment_params(spark, data_dir, segments)
     return filters.filter_any_segment(tables.impression_log(spark, data_dir), segs)
 
 
-def filter_segments(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
+def filter_segments(spark: SparkSession, data_dir: str, segments=FROM_DATA) -> DataFrame:
     """Segment rollup rows of the listed segments."""
     segs = _segment_params(spark, data_dir, segments)
     seg = rollups.with_reach(_wanted_segment_rollup(spark, data_dir, segs))
@@ -258,13 +268,13 @@ def sketch_key(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audience queries
 
 
-def audience_estimate(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def audience_estimate(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Audience of some ads or sites, from the ad-and-site rollup."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     return aud.audience_estimate(_wanted_activity_rollup(spark, data_dir, ads, sites), ads, sites)
 
 
-def audience_estimate_raw(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def audience_estimate_raw(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Audience of some ads or sites, straight from the log."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     return aud.audience_estimate_raw(tables.impression_log(spark, data_dir), ads, sites)
@@ -291,20 +301,20 @@ def _wanted_segment_rollup(spark: SparkSession, data_dir: str, segs: list[str])
     return rollups.segment_rollup(log)
 
 
-def segments_estimate(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
+def segments_estimate(spark: SparkSession, data_dir: str, segments=FROM_DATA) -> DataFrame:
     """Union of some segments from the segment rollup, measures once per segment."""
     segs = _segment_params(spark, data_dir, segments)
     return aud.segments_estimate(_wanted_segment_rollup(spark, data_dir, segs), segs)
 
 
-def segments_estimate_raw(spark: SparkSession, data_dir: str, segments=None) -> DataFrame:
+def segments_estimate_raw(spark: SparkSession, data_dir: str, segments=FROM_DATA) -> DataFrame:
     """Union of some segments from the log, each matching row once."""
     segs = _segment_params(spark, data_dir, segments)
     return aud.segments_estimate_raw(tables.impression_log(spark, data_dir), segs)
 
 
-def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=None,
-                          segments=None) -> DataFrame:
+def audience_intersection(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA,
+                          segments=FROM_DATA) -> DataFrame:
     """Cookies of an ads-or-sites audience inside the union of some segments."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
@@ -314,8 +324,8 @@ def audience_intersection(spark: SparkSession, data_dir: str, ads=None, sites=No
     )
 
 
-def audience_exclusion(spark: SparkSession, data_dir: str, ads=None, sites=None,
-                       segments=None) -> DataFrame:
+def audience_exclusion(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA,
+                       segments=FROM_DATA) -> DataFrame:
     """Cookies of an ads-or-sites audience outside the union of some segments."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     segs = _segment_params(spark, data_dir, segments)
@@ -329,19 +339,19 @@ def _profile_inputs(spark, data_dir, ads, sites):
     return rollups.segment_rollup(tables.impression_log(spark, data_dir)), audience
 
 
-def segments_intersection(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def segments_intersection(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Overlap of an audience with every segment of the log, from rollups."""
     seg, audience = _profile_inputs(spark, data_dir, ads, sites)
     return aud.segments_intersection(seg, audience)
 
 
-def segments_intersection_raw(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def segments_intersection_raw(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Overlap of an audience with every segment, straight from the log."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     return aud.segments_intersection_raw(tables.impression_log(spark, data_dir), ads, sites)
 
 
-def segment_profile_sorted(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def segment_profile_sorted(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """An audience's segment profile, sorted by segment for presentation."""
     seg, audience = _profile_inputs(spark, data_dir, ads, sites)
     return aud.segment_profile_sorted(seg, audience)
@@ -510,7 +520,7 @@ def exclusive_ad_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_plans.exclusive_ad_reach(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
 
 
-def segment_composition(spark: SparkSession, data_dir: str, ads=None, sites=None) -> DataFrame:
+def segment_composition(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
     """Share and affinity index of an audience in every segment."""
     ads, sites = _audience_params(spark, data_dir, ads, sites)
     return exact_plans.segment_composition(_log(spark, data_dir), ads, sites)
@@ -587,23 +597,97 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_rows_report(_log(spark, data_dir))
 
 
+def impression_log_repair(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The log with repaired names and each delivery once, written as a table in order of arrival.
+
+    Name ``table_path`` ``<folder>/impression_log.parquet`` and put the catalogs beside
+    it, and every other job can read that folder.
+    """
+    log = repair.repaired_log(_log(spark, data_dir), tables.ad_catalog(spark, data_dir), tables.segment_catalog(spark, data_dir))
+    return _stored(spark, log.repartitionByRange("ingest_time").sortWithinPartitions("ingest_time"), "impression_log", table_path)
+
+
+# ---------------------------------------------------------------------------
+# Single cookies
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, table_path: str | None = None) -> DataFrame:
+    """``df`` written as a new table and read back."""
+    path = table_path or new_table_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def busiest_cookies(spark: SparkSession, data_dir: str, n: int = 5) -> list[str]:
+    """The cookies with the most log rows, ties broken by id."""
+    counts = _log(spark, data_dir).filter("cookie_id is not null").groupBy("cookie_id").count()
+    return [row[0] for row in counts.orderBy(F.desc("count"), "cookie_id").limit(n).collect()]
+
+
+def cookie_profile(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """One profile per cookie, written as a table."""
+    profiles = cookie_plans.cookie_profiles(_log(spark, data_dir), tables.segment_catalog(spark, data_dir))
+    return _stored(spark, profiles, "cookie_profile", table_path)
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=FROM_DATA) -> DataFrame:
+    """Every cookie outside an audience, scored by how much its segments resemble the audience's."""
+    ads, sites = _audience_params(spark, data_dir, ads, sites)
+    return cookie_plans.lookalike_scores(_stored(spark, cookie_plans.lookalike_cookies(_log(spark, data_dir), ads, sites), "cookie_sets"))
+
+
+def invalid_traffic_report(spark: SparkSession, data_dir: str, limit: int = 1000, table_path: str | None = None) -> DataFrame:
+    """Each campaign's delivery with and without cookies too active to be people; ``table_path`` gets those cookies."""
+    log = _log(spark, data_dir)
+    suspects = _stored(spark, cookie_plans.suspect_cookies(log, limit), "suspect_cookies", table_path)
+    return cookie_plans.campaign_traffic(log, tables.ad_catalog(spark, data_dir), suspects)
+
+
+def cookie_erasure(spark: SparkSession, data_dir: str, cookies=FROM_DATA, table_path: str | None = None) -> DataFrame:
+    """Erase cookies (default: the five busiest) from the stored log and rollups; returns the ad-and-site rollup.
+
+    The log is stored at ``table_path`` first if nothing is there yet.
+    """
+    path = table_path or new_table_path(spark, "erasable_log")
+    cookies = busiest_cookies(spark, data_dir) if cookies is FROM_DATA else cookies
+    erasure.store_log(spark, _log(spark, data_dir), path)
+    erasure.erase_cookies(spark, path, cookies)
+    return erasure.read_rollup(spark, path)
+
+
 # ---------------------------------------------------------------------------
 # Incremental and streaming
 
 
-def incremental_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity rollup built by merging each ingest day into a stored table."""
-    path = new_table_path(spark, "incremental_rollup")
+def incremental_rollup_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """The activity rollup, kept in a stored table that each run adds the new ingest days to."""
+    path = table_path or new_table_path(spark, "incremental_rollup")
     return incremental.incremental_rollup_merge(spark, _log(spark, data_dir), path)
 
 
-def streaming_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_request_service(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Nightly run: add new ingest days to both stored rollups, then answer every request from these alone."""
+    path = table_path or new_table_path(spark, "rollups")
+    incremental.apply_days(spark, _log(spark, data_dir), path)
+    return requests.request_answers(
+        tables.audience_requests(spark, data_dir), incremental.read_rollup(spark, path, incremental.ACTIVITY),
+        incremental.read_rollup(spark, path, incremental.SEGMENTS))
+
+
+def streaming_activity_rollup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The activity rollup maintained from the log read as a stream."""
-    path = new_table_path(spark, "streaming_rollup")
+    path = table_path or new_table_path(spark, "streaming_rollup")
     return stream_rollups.streaming_activity_rollup(spark, tables.table_path(data_dir, "impression_log"), path)
 
 
-def hourly_reach_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_reach_stream(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Hourly reach per ad from the log read as a stream, late rows bounded."""
-    path = new_table_path(spark, "hourly_reach")
+    path = table_path or new_table_path(spark, "hourly_reach")
     return stream_rollups.hourly_reach_stream(spark, tables.table_path(data_dir, "impression_log"), path)
+
+
+def frequency_cap_stream(spark: SparkSession, data_dir: str, cap: int = 10, table_path: str | None = None) -> DataFrame:
+    """Cookies that a campaign showed more than ``cap`` impressions in a day, reported while the log streams in."""
+    path = table_path or new_table_path(spark, "frequency_cap")
+    return frequency_cap.frequency_cap_stream(
+        spark, tables.table_path(data_dir, "impression_log"), tables.ad_catalog(spark, data_dir), path, cap)

@@ -1,55 +1,58 @@
-"""Keep a stored activity rollup current, one ingest day at a time.
-
-An ingest day is the UTC date of ``ingest_time``.  Applying a day rolls up
-the day's rows by (ad_id, site_id) and merges them into the stored rollup:
-sketches are unioned, sums added (NULL plus x is x), new keys inserted.  The
-merge is a union of the two rollups followed by one grouping, which matches
-NULL keys to NULL keys; the rollup is bounded by the ads and sites, not by
-the log, so rewriting it per day stays cheap.
-
-Every applied day is recorded in the table's ledger, so applying a day twice
-changes nothing and a run stopped mid-day resumes at the first unapplied day.
-Days may be applied in any order; the result equals the one-shot rollup.
-
-A run first stages the unapplied days in one pass over the log: the rollup
-of every (ingest day, ad, site), written partitioned by day.  Each day's
-merge then reads only its own staged partition, never the log again.
+"""Keep the stored ad-and-site and segment rollups current, one ingest day at a time.
+
+An ingest day is the UTC date of ``ingest_time``.  A run rolls up the days not yet
+applied, in one pass over their rows, and appends the result to the stored tables;
+readers merge what was appended: sketches are unioned, sums added (NULL plus x is
+x), NULL keys match.  So a nightly run reads and writes one day, however large the
+tables are.  After many appends the merged tables are written once as a whole.
+
+Both rollups are committed by one entry of the ledger, with the days it covers.
+Applying a day twice changes nothing, and a run stopped before its commit leaves
+the tables as they were.  Days may be applied in any order; the result equals the
+one-shot rollup.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
-import uuid
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachlens.functions.sketches import DEFAULT_LG_K, merge_sketches
-from reachlens.operators.rollups import MEASURES, activity_rollup, sketch_rollup, with_reach
-from reachlens.sources import schemas, versioned
+from reachlens.operators.rollups import MEASURES, activity_rollup, segment_rollup, with_reach
 from reachlens.plans.timeline import MICROS_PER_DAY, utc_day
+from reachlens.sources import schemas, versioned
 
-KEYS = ["ad_id", "site_id"]
 _EPOCH = dt.date(1970, 1, 1)
+#: Appends after which the merged tables are written as a whole.
+APPENDS = 32
+WHOLE = "whole"
+
+
+@dataclass(frozen=True)
+class Rollup:
+    """One of the stored rollups: its folder, keys, schema and how the log is rolled up."""
+
+    name: str
+    keys: tuple[str, ...]
+    schema: StructType
+    build: object
 
 
-def merge_rollups(current: DataFrame | None, delta: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Upsert ``delta`` into ``current`` by (ad_id, site_id), NULL matching NULL."""
-    cols = [*KEYS, "cookies_sketch", *MEASURES]
-    rows = delta.select(*cols) if current is None else current.select(*cols).unionByName(delta.select(*cols))
-    return rows.groupBy(*KEYS).agg(
-        merge_sketches("cookies_sketch", lg_k).alias("cookies_sketch"),
-        *[F.sum(m).alias(m) for m in MEASURES])
+ACTIVITY = Rollup("activity", ("ad_id", "site_id"), schemas.ACTIVITY_LOG, activity_rollup)
+SEGMENTS = Rollup("segments", ("segment",), schemas.SEGMENT_LOG, segment_rollup)
+BOTH = (ACTIVITY, SEGMENTS)
 
 
-def read_rollup(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The current stored rollup with ``reach``, or None before the first commit."""
-    version = versioned.current_version(spark, table_path)
-    if version is None:
-        return None
-    return with_reach(spark.read.schema(schemas.ACTIVITY_LOG).parquet(version))
+def merge_rollups(rows: DataFrame, keys: tuple[str, ...] = ACTIVITY.keys, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """One row per key from rollup rows of any parts of the log."""
+    return rows.groupBy(*keys).agg(
+        merge_sketches("cookies_sketch", lg_k).alias("cookies_sketch"), *[F.sum(m).alias(m) for m in MEASURES])
 
 
 def ingest_days(log: DataFrame) -> list[dt.date]:
@@ -58,79 +61,81 @@ def ingest_days(log: DataFrame) -> list[dt.date]:
     return sorted(r["day"] for r in rows if r["day"] is not None)
 
 
-def day_rows(log: DataFrame, day: dt.date) -> DataFrame:
-    """Rows ingested on ``day`` (UTC), as a range on ``ingest_time`` the scan can push down."""
-    start = (day - _EPOCH).days * MICROS_PER_DAY
-    lo = F.timestamp_micros(F.lit(start))
-    hi = F.timestamp_micros(F.lit(start + MICROS_PER_DAY))
-    return log.filter((F.col("ingest_time") >= lo) & (F.col("ingest_time") < hi))
+def _start(day: dt.date):
+    return F.timestamp_micros(F.lit((day - _EPOCH).days * MICROS_PER_DAY))
 
 
-def stage_days(spark: SparkSession, log: DataFrame, table_path: str, days: list[dt.date],
-               lg_k: int = DEFAULT_LG_K) -> str:
-    """Roll up the given ingest days in one pass; returns the staged folder.
+def rows_outside(log: DataFrame, days: set[dt.date]) -> DataFrame:
+    """Log rows ingested on none of ``days``, as ranges of ``ingest_time`` that the scan can skip files by."""
+    numbered = enumerate(sorted(days))
+    for _, run in itertools.groupby(numbered, key=lambda entry: entry[1] - dt.timedelta(entry[0])):
+        run = [day for _, day in run]
+        log = log.filter((F.col("ingest_time") < _start(run[0])) | (F.col("ingest_time") >= _start(run[-1] + dt.timedelta(1))))
+    return log
 
-    The staged table holds one row per (ingest_day, ad_id, site_id), stored
-    partitioned by ``ingest_day``.  Each run stages into a fresh folder.
-    """
-    path = os.path.join(table_path, "staging", uuid.uuid4().hex)
-    rows = log.select("ad_id", "site_id", "cookie_id", *MEASURES, utc_day("ingest_time").alias("ingest_day"))
-    rows = rows.filter(F.col("ingest_day").isin(days))
-    staged = sketch_rollup(rows, ["ingest_day", "ad_id", "site_id"], lg_k=lg_k)
-    staged.write.mode("errorifexists").partitionBy("ingest_day").parquet(path)
-    return path
 
+def rows_of(log: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Log rows ingested on one of ``days``."""
+    span = log.filter((F.col("ingest_time") >= _start(min(days))) & (F.col("ingest_time") < _start(max(days) + dt.timedelta(1))))
+    return span.filter(utc_day("ingest_time").isin(days))
 
-def staged_day(spark: SparkSession, staged_path: str, day: dt.date) -> DataFrame:
-    """The staged rollup of one day, read from its own partition folder only.
 
-    A day without rows has no folder and gives an empty rollup.
-    """
-    folder = os.path.join(staged_path, f"ingest_day={day.isoformat()}")
-    try:
-        return spark.read.schema(schemas.ACTIVITY_LOG).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.ACTIVITY_LOG)
+def applied_days(done: list[versioned.Commit]) -> set[dt.date]:
+    return {dt.date.fromisoformat(c.tag) for c in done if c.tag != WHOLE}
+
+
+def _parts(done: list[versioned.Commit]) -> list[str]:
+    """Folders whose rows make up the tables: the last whole one and what was appended since."""
+    whole = max((i for i, c in enumerate(done) if c.tag == WHOLE), default=0)
+    return list(dict.fromkeys(c.version for c in done[whole:]))
 
 
-def apply_day(spark: SparkSession, log: DataFrame, table_path: str, day: dt.date,
-              lg_k: int = DEFAULT_LG_K, done: list | None = None, staged_path: str | None = None):
-    """Merge one ingest day into the stored rollup.
+def _read(spark: SparkSession, done: list[versioned.Commit], rollup: Rollup, lg_k: int) -> DataFrame:
+    folders = [os.path.join(part, rollup.name) for part in _parts(done)]
+    if not folders:
+        return spark.createDataFrame([], rollup.schema)
+    return merge_rollups(spark.read.schema(rollup.schema).parquet(*folders), rollup.keys, lg_k)
 
-    Returns the new ledger commit, or None when the day was applied already.
-    ``done`` is the ledger as the caller last read it; it is re-read if None.
-    ``staged_path`` is a folder from ``stage_days`` holding the day; without
-    it the day's rows are read from the log.
+
+def read_rollup(spark: SparkSession, table_path: str, rollup: Rollup = ACTIVITY, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """A stored rollup with ``reach``; empty before the first commit."""
+    return with_reach(_read(spark, versioned.commits(spark, table_path), rollup, lg_k))
+
+
+def _write(tables: dict[str, DataFrame], table_path: str, seq: int) -> str:
+    version = versioned.new_version_path(table_path, seq)
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(os.path.join(version, name))
+    return version
+
+
+def apply_days(spark: SparkSession, log: DataFrame, table_path: str, days: list[dt.date] | None = None,
+               rollups: tuple[Rollup, ...] = BOTH, lg_k: int = DEFAULT_LG_K, appends: int = APPENDS) -> list[dt.date]:
+    """Add the ingest days (all that the log has, or ``days``) not yet applied; returns those added.
+
+    A day counts as applied whatever arrives later, so leave the current day out
+    until it is over.
     """
-    done = versioned.commits(spark, table_path) if done is None else done
-    tag = day.isoformat()
-    if any(c.tag == tag for c in done):
-        return None
-    seq = (done[-1].seq + 1) if done else 1
-    previous = [c.version for c in done if c.version]
-    current = (spark.read.schema(schemas.ACTIVITY_LOG).parquet(previous[-1]) if previous else None)
-    if staged_path is None:
-        delta = activity_rollup(day_rows(log, day), lg_k=lg_k)
-    else:
-        delta = staged_day(spark, staged_path, day)
-    merged = merge_rollups(current, delta, lg_k)
-    version = versioned.write_version(merged, table_path, seq)
-    versioned.commit(spark, table_path, seq, tag, version)
-    return versioned.Commit(seq, tag, version, None, None)
+    done = versioned.commits(spark, table_path)
+    applied = applied_days(done)
+    new = ingest_days(rows_outside(log, applied)) if days is None else sorted(set(days) - applied)
+    if not new:
+        return []
+    seq = done[-1].seq + 1 if done else 1
+    rows = rows_of(log, new)
+    version = _write({r.name: r.build(rows, lg_k=lg_k) for r in rollups}, table_path, seq)
+    added = [versioned.Commit(seq + i, day.isoformat(), version, None, None) for i, day in enumerate(new)]
+    versioned.commit_all(spark, table_path, added)
+    done += added
+    if len(_parts(done)) > appends:
+        seq = done[-1].seq + 1
+        version = _write({r.name: _read(spark, done, r, lg_k) for r in rollups}, table_path, seq)
+        versioned.commit(spark, table_path, seq, WHOLE, version)
+    return new
 
 
 def incremental_rollup_merge(spark: SparkSession, log: DataFrame, table_path: str,
                              days: list[dt.date] | None = None, lg_k: int = DEFAULT_LG_K) -> DataFrame:
-    """Apply every ingest day (or ``days``) not yet applied, then return the stored rollup."""
-    done = versioned.commits(spark, table_path)
-    applied = {c.tag for c in done}
-    todo = [d for d in (ingest_days(log) if days is None else days) if d.isoformat() not in applied]
-    staged = stage_days(spark, log, table_path, todo, lg_k) if todo else None
-    for day in todo:
-        added = apply_day(spark, log, table_path, day, lg_k, done, staged)
-        if added is not None:
-            done = done + [added]
-    result = read_rollup(spark, table_path)
-    if result is None:
-        return with_reach(spark.createDataFrame([], schemas.ACTIVITY_LOG))
-    return result
+    """Apply every ingest day (or ``days``) not yet applied, then return the stored ad-and-site rollup."""
+    apply_days(spark, log, table_path, days, (ACTIVITY,), lg_k)
+    return read_rollup(spark, table_path, lg_k=lg_k)

@@ -183,6 +183,27 @@ def audience_exclusion_batch(requests: DataFrame, activity: DataFrame,
                          sketch_difference_size("a", "s").alias("remaining"))
 
 
+def request_answers(requests: DataFrame, activity: DataFrame, segment_rollup: DataFrame,
+                    lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Everything a planner asks about a request, from the two rollups alone.
+
+    ``request_id, audience_reach, segments_reach, overlap, impressions, clicks``:
+    cookies of its ads or sites, cookies of its segments, cookies in both, and the
+    audience's measures.
+    """
+    req = clean_requests(requests)
+    audience = audience_matches(req, activity).withColumn("is_audience", F.lit(True))
+    segments = segment_matches(req, segment_rollup).select(
+        "request_id", "cookies_sketch", *[F.lit(None).cast("bigint").alias(m) for m in MEASURES], F.lit(False).alias("is_audience"))
+    merged = audience.unionByName(segments).unionByName(_seeds(req, {"is_audience": True})).groupBy("request_id").agg(
+        merge_sketches(F.when(F.col("is_audience"), F.col("cookies_sketch")), lg_k).alias("a"),
+        merge_sketches(F.when(~F.col("is_audience"), F.col("cookies_sketch")), lg_k).alias("s"),
+        *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES],
+    )
+    return merged.select("request_id", sketch_size("a").alias("audience_reach"), sketch_size("s").alias("segments_reach"),
+                         sketch_overlap("a", "s").alias("overlap"), *MEASURES)
+
+
 def audience_sketches(requests: DataFrame, activity: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """``request_id, cookies_sketch``: every request's audience sketch (empty if none)."""
     req = clean_requests(requests)

@@ -19,6 +19,9 @@ def recommended_settings(cores: int, checkpoint_dir: str | None = None) -> dict[
       128 MB after it, keep reducer input within executor memory;
     - 128 MB input splits give large logs far more map tasks than cores, so
       sketches are built map-side in parallel;
+    - a task keeps up to 4,096 groups' sketches in memory before it sorts its rows
+      instead (Spark's own limit of 128 is below the number of segments or ads); a full
+      sketch takes up to 64 KB while it is built, so that is 256 MB a task at most;
     - the checkpoint folder must be shared storage: stored rollups, ingest
       outputs and streaming checkpoints are written under it.
     """
@@ -29,6 +32,7 @@ def recommended_settings(cores: int, checkpoint_dir: str | None = None) -> dict[
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(max(1, 3 * cores)),
         "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         "spark.sql.session.timeZone": "UTC",
     }
     if checkpoint_dir:

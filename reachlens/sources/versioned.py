@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +59,13 @@ def new_version_path(path: str, seq: int) -> str:
 def commit(spark: SparkSession, path: str, seq: int, tag: str, version: str | None,
            clock: int | None = None, extra: str | None = None) -> None:
     """Append the ledger row that makes ``version`` current."""
-    row = spark.createDataFrame([(seq, tag, version, clock, extra)], LEDGER)
-    row.coalesce(1).write.mode("append").parquet(os.path.join(path, "ledger"))
+    commit_all(spark, path, [Commit(seq, tag, version, clock, extra)])
+
+
+def commit_all(spark: SparkSession, path: str, added: list[Commit]) -> None:
+    """Append ledger rows in one file, so that all of them count or none."""
+    rows = spark.createDataFrame([astuple(c) for c in added], LEDGER)
+    rows.coalesce(1).write.mode("append").parquet(os.path.join(path, "ledger"))
 
 
 def write_version(df: DataFrame, path: str, seq: int) -> str:

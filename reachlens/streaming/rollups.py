@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
 from reachlens.operators.rollups import MEASURES, with_reach
-from reachlens.plans.incremental import read_rollup
 from reachlens.plans.timeline import MICROS_PER_HOUR
 from reachlens.sources import schemas, versioned
 
@@ -82,6 +81,14 @@ def upsert_changed_keys(spark: SparkSession, changed: DataFrame, batch_id: int,
     versioned.commit(spark, table_path, seq, tag, version)
 
 
+def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rollup as the last batch left it, with ``reach``; empty before the first."""
+    version = versioned.current_version(spark, table_path)
+    rows = spark.createDataFrame([], schemas.ACTIVITY_LOG) if version is None else (
+        spark.read.schema(schemas.ACTIVITY_LOG).parquet(version))
+    return with_reach(rows)
+
+
 def streaming_activity_rollup(spark: SparkSession, source_path: str, table_path: str,
                               lg_k: int = DEFAULT_LG_K, max_files_per_trigger: int | None = None,
                               available_now: bool = True) -> DataFrame:
@@ -98,10 +105,7 @@ def streaming_activity_rollup(spark: SparkSession, source_path: str, table_path:
         upsert_changed_keys(spark, changed, batch_id, table_path)
 
     _run(state, handler, os.path.join(table_path, "_checkpoint"), available_now, output_mode="update")
-    result = read_rollup(spark, table_path)
-    if result is None:
-        return with_reach(spark.createDataFrame([], schemas.ACTIVITY_LOG))
-    return result
+    return read_rollup(spark, table_path)
 
 
 def _hour_start_micros() -> F.Column:

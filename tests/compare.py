@@ -12,9 +12,12 @@ from pyspark.sql.types import BinaryType
 
 TABLES = ["impression_log", "ad_catalog", "segment_catalog", "audience_requests"]
 
-#: Columns holding sketch estimates (or values derived from one): compared
-#: within the sketch error bound rather than exactly.
-ESTIMATED = {"reach", "overlap", "remaining", "campaigns", "frequency", "incremental_reach"}
+#: Columns of sketch queries that hold the size of a cookie set: exact up to 2,048.
+SIZES = {"reach", "campaigns", "audience_reach", "segments_reach"}
+#: Columns of sketch queries that hold the size of an intersection or difference.
+OVERLAPS = {"overlap", "remaining", "incremental_reach"}
+#: All columns of sketch queries that hold an estimate or a value derived from one.
+ESTIMATED = SIZES | OVERLAPS | {"frequency"}
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -38,10 +41,12 @@ def _utc(v):
     """PySpark returns timestamps as naive local times of this process; make them UTC."""
     if isinstance(v, dt.datetime) and v.tzinfo is None:
         return v.astimezone(dt.timezone.utc)
-    return v
+    return tuple(map(_utc, v)) if isinstance(v, (list, tuple)) else v
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -63,33 +68,33 @@ def _sort_key(row, exact_idx):
     return tuple((row[i] is None, repr(row[i])) for i in exact_idx)
 
 
-def _close(a, b, col, n_bound: int) -> bool:
+def _close(a, b, col, n_bound: int, estimated: set[str]) -> bool:
     """``a`` (ours) agrees with ``b`` (exact).
 
-    Estimated counts may be off by 8% (reach) or by 4*sqrt(v*n/2048)+1
-    (overlaps, ``n`` the larger set, bounded above by ``n_bound``); both are
-    exact up to 2,048 cookies, which the bounds allow for.
+    Where no cookie set is above 2,048, as ``n_bound``, the largest possible one,
+    tells, everything is exact.  Beyond, sizes may be off by 8% and overlaps by
+    4*sqrt(v*n/2048) + 4*n/2048.
     """
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        tol = 1e-9 * max(1.0, abs(a), abs(b))
-        if col in ESTIMATED:
-            tol = max(tol, 0.08 * abs(b) + 1)
-        return math.isclose(a, b, abs_tol=tol)
-    if col in ("overlap", "remaining", "incremental_reach"):
-        return abs(a - b) <= 4 * math.sqrt(max(b, 1) * max(n_bound, 1) / 2048) + 1
-    if col in ESTIMATED:
-        return abs(a - b) <= 0.08 * abs(b) + 1
-    return a == b
-
-
-def assert_same(spark_result, duck_result, ordered: bool = False, n_bound: int = 0) -> None:
+        exact = col not in estimated or n_bound <= 2048
+        return math.isclose(a, b, rel_tol=1e-9 if exact else 0.08, abs_tol=1e-9)
+    if col not in estimated or n_bound <= 2048:
+        return a == b
+    if col in OVERLAPS:
+        return abs(a - b) <= 4 * math.sqrt(b * n_bound / 2048) + 4 * n_bound / 2048
+    return a == b if b <= 2048 else abs(a - b) <= 0.08 * b
+
+
+def assert_same(spark_result, duck_result, ordered: bool = False, n_bound: int = 0,
+                estimated: set[str] = ESTIMATED) -> None:
+    """Same columns and rows; ``estimated`` names the columns that need not be exact."""
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     assert len(s_rows) == len(d_rows), f"row counts differ: {len(s_rows)} vs {len(d_rows)}"
-    exact_idx = [i for i, c in enumerate(s_cols) if c not in ESTIMATED]
+    exact_idx = [i for i, c in enumerate(s_cols) if c not in estimated]
     if not ordered:
         s_rows = sorted(s_rows, key=lambda r: _sort_key(r, range(len(s_cols))))
         d_rows = sorted(d_rows, key=lambda r: _sort_key(r, range(len(d_cols))))
@@ -98,4 +103,4 @@ def assert_same(spark_result, duck_result, ordered: bool = False, n_bound: int =
             d_rows = sorted(d_rows, key=lambda r: _sort_key(r, exact_idx))
     for s, d in zip(s_rows, d_rows):
         for i, col in enumerate(s_cols):
-            assert _close(s[i], d[i], col, n_bound), f"{col}: {s[i]!r} vs {d[i]!r} in {s} / {d}"
+            assert _close(s[i], d[i], col, n_bound, estimated), f"{col}: {s[i]!r} vs {d[i]!r} in {s} / {d}"

@@ -61,9 +61,9 @@ def test_incremental_resumes_after_stop(spark):
     expected = _snapshot(rollups.with_reach(rollups.activity_rollup(log)))
     path = tempfile.mkdtemp(prefix="incr-")
     days = incremental.ingest_days(log)
-    incremental.apply_day(spark, log, path, days[0])
-    # A stop in the middle of the second day: its version was written, its ledger row was not.
-    partial = incremental.merge_rollups(None, rollups.activity_rollup(incremental.day_rows(log, days[1])))
+    incremental.apply_days(spark, log, path, days[:1])
+    # A stop in the middle of the second day: its rows were written, its ledger row was not.
+    partial = rollups.activity_rollup(incremental.rows_of(log, days[1:2]))
     versioned.write_version(partial, path, 2)
     got = incremental.incremental_rollup_merge(spark, log, path)
     assert _snapshot(got) == expected
@@ -99,7 +99,7 @@ def test_streaming_rollup_survives_restart(spark):
     # A micro-batch replayed after a crash is recognised by its id and skipped.
     replayed = rollups.activity_rollup(spark.createDataFrame(second, schemas.IMPRESSION_LOG_TIMED))
     stream.upsert_changed_keys(spark, replayed, 1, table)
-    assert _snapshot(incremental.read_rollup(spark, table)) == expected
+    assert _snapshot(stream.read_rollup(spark, table)) == expected
     rerun = stream.streaming_activity_rollup(spark, source, table, max_files_per_trigger=1)
     assert _snapshot(rerun) == expected
 

@@ -11,6 +11,14 @@ from tests.compare import assert_same, duckdb_rows, spark_rows
 
 ORDERED = {"segment_profile_sorted"}
 
+#: Queries that use no sketch: every column must be right to the last digit.
+EXACT = {
+    "activity_rollup_exact", "ad_frequency_distribution", "ad_reach_exact", "audience_intersection_exact", "cookie_profile",
+    "exclusive_ad_reach", "frequency_cap_stream", "greedy_segment_selection", "impression_log_repair", "invalid_traffic_report",
+    "lookalike_audience", "segment_composition", "segment_reach_exact", "site_reach_curve", "top_segments_per_request",
+    "top_sites_by_reach", "unknown_segments",
+}
+
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -28,7 +36,8 @@ def test_matches_reference_sql(spark, data_root, folder, name):
         pytest.skip(f"no {folder} tables")
     df = getattr(jobs, name)(spark, data_dir)
     expected = duckdb_rows(data_dir, sql.load(name))
-    assert_same(spark_rows(df), expected, ordered=name in ORDERED, n_bound=_cookie_count(data_dir))
+    options = {"estimated": set()} if name in EXACT else {}
+    assert_same(spark_rows(df), expected, ordered=name in ORDERED, n_bound=_cookie_count(data_dir), **options)
 
 
 @pytest.mark.parametrize("name", ["daily_ad_reach", "hourly_reach_stream", "weekly_segment_rollup"])
