@@ -40,7 +40,7 @@ ASSIGNED = (
 #: Signed web tokens: header, claims and signature.
 WEB_TOKEN = r"\beyJ[\w-]{10,}+\.[\w-]{10,}+\.[\w-]*+"
 #: The password in an address, as in scheme://user:password@host.
-URL_PASSWORD = r"(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"
+URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"  # looks for the colon first, as that is quick
 CANDIDATE = f"{KEY_BLOCK}|{WEB_TOKEN}|{URL_PASSWORD}|{ASSIGNED}|{LONG_RUN}"
 #: Formats that providers give to their keys and to nothing else.
 PROVIDER_KEYS = r"^(?:-----BEGIN |(?:AKIA|ASIA)[A-Z0-9]{16}$|eyJ[\w-]+\.[\w-]+\.|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|AIza|sk_live_|sk-)"
