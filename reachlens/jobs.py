@@ -20,16 +20,20 @@ them at the next call; left out, they start anew in a fresh folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachlens.operators import audience as aud
 from reachlens.operators import filters, rollups, segments
 from reachlens.operators import sketch_ops
+from reachlens.plans import attribution, bundles
 from reachlens.plans import cookies as cookie_plans
 from reachlens.plans import erasure
 from reachlens.plans import exact as exact_plans
-from reachlens.plans import incremental, profiles, quality, repair, reports, requests, segment_trend, timeline
+from reachlens.plans import forecast, incremental, profiles, quality, repair, reports, requests, segment_trend
+from reachlens.plans import similar_audiences, timeline
 from reachlens.streaming import frequency_cap
 from reachlens.streaming import rollups as stream_rollups
 from reachlens.sources import impression_log as il
@@ -636,6 +640,30 @@ def lookalike_audience(spark: SparkSession, data_dir: str, ads=FROM_DATA, sites=
     return cookie_plans.lookalike_scores(_stored(spark, cookie_plans.lookalike_cookies(_log(spark, data_dir), ads, sites), "cookie_sets"))
 
 
+def segment_bundles(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Every set of segments that enough cookies carry together, and how far beyond chance."""
+    sets = cookie_plans.cookie_sets(_log(spark, data_dir), F.lit(False)).select("segment_set")
+    return bundles.segment_bundles(_stored(spark, sets, "segment_sets"), min_share)
+
+
+def similar_audience_pairs(spark: SparkSession, data_dir: str, min_similarity: float = 0.05) -> DataFrame:
+    """Ads of different campaigns that reach much the same cookies."""
+    ads = tables.ad_catalog(spark, data_dir)
+    seen = _stored(spark, similar_audiences.ad_cookies(_log(spark, data_dir), ads), "ad_cookies")
+    return similar_audiences.similar_audience_pairs(seen, ads, min_similarity)
+
+
+def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks of every ad, and the credit it gets for all clicks that it prepared."""
+    return attribution.click_attribution(_log(spark, data_dir), tables.ad_catalog(spark, data_dir))
+
+
+def reach_forecast(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2026, 3, 2), today: dt.date = dt.date(2026, 3, 23),
+                   end: dt.date = dt.date(2026, 3, 30)) -> DataFrame:
+    """Reach of every campaign so far, and the reach expected at the end of its flight."""
+    return forecast.reach_forecast(_log(spark, data_dir), tables.ad_catalog(spark, data_dir), start, today, end)
+
+
 def invalid_traffic_report(spark: SparkSession, data_dir: str, limit: int = 1000, table_path: str | None = None) -> DataFrame:
     """Each campaign's delivery with and without cookies too active to be people; ``table_path`` gets those cookies."""
     log = _log(spark, data_dir)

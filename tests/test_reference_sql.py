@@ -13,9 +13,9 @@ ORDERED = {"segment_profile_sorted"}
 
 #: Queries that use no sketch: every column must be right to the last digit.
 EXACT = {
-    "activity_rollup_exact", "ad_frequency_distribution", "ad_reach_exact", "audience_intersection_exact", "cookie_profile",
+    "activity_rollup_exact", "ad_frequency_distribution", "ad_reach_exact", "audience_intersection_exact", "click_attribution", "cookie_profile",
     "exclusive_ad_reach", "frequency_cap_stream", "greedy_segment_selection", "impression_log_repair", "invalid_traffic_report",
-    "lookalike_audience", "segment_composition", "segment_reach_exact", "site_reach_curve", "top_segments_per_request",
+    "lookalike_audience", "segment_composition", "segment_reach_exact", "similar_audience_pairs", "site_reach_curve", "top_segments_per_request",
     "top_sites_by_reach", "unknown_segments",
 }
 
