@@ -20,6 +20,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from reachlens.operators.filters import ads_or_sites
 from reachlens.operators.segments import cookie_segment_pairs
 from reachlens.plans.requests import clean_requests
+from reachlens.util import checked_broadcast, string_array
+
+#: Most listed ads and sites of all requests together that are sent to every task.
+WANTED_ROWS = 1_000_000
 
 
 def key_cookies(log: DataFrame, key: str) -> DataFrame:
@@ -44,8 +48,10 @@ def cookie_segment_sets(log: DataFrame) -> DataFrame:
 def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
     """Distinct ``(request_id, cookie_id)``: the exact audience of every request.
 
-    One scan keys each log row by its ad and by its site; distinct
-    (kind, key, cookie) triples are joined to the requests' exploded lists.
+    One scan keys each log row by its ad and by its site.  Distinct (kind, key,
+    cookie) triples are placed by cookie and stay there: the requests' lists are sent
+    to them while they are small, so matching, telling apart and a later join on the
+    cookie move no (request, cookie) pair.
     """
     rows = log.select("ad_id", "site_id", "cookie_id")
     keyed = rows.select(
@@ -55,11 +61,12 @@ def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
             F.struct(F.lit("site").alias("kind"), F.col("site_id").alias("key")),
         )).alias("k"),
     ).select("k.kind", "k.key", "cookie_id").filter(
-        F.col("key").isNotNull() & F.col("cookie_id").isNotNull()).distinct()
+        F.col("key").isNotNull() & F.col("cookie_id").isNotNull()).distinct().repartition("cookie_id")
     wanted = (
         req.select("request_id", F.lit("ad").alias("kind"), F.explode("ads").alias("key"))
         .unionByName(req.select("request_id", F.lit("site").alias("kind"), F.explode("sites").alias("key")))
     )
+    wanted = checked_broadcast(wanted, WANTED_ROWS)
     return keyed.join(wanted, ["kind", "key"]).select("request_id", "cookie_id").distinct()
 
 
@@ -168,30 +175,26 @@ GREEDY_SCHEMA = StructType([
 def greedy_segment_selection(spark: SparkSession, log: DataFrame, k: int = 5) -> DataFrame:
     """Greedy maximum coverage: pick ``k`` segments covering the most distinct cookies.
 
-    Each step is one distributed job over the memberships not yet covered:
-    count the uncovered cookies of every segment, take the best (ties by
-    segment in byte order), then drop every membership of the cookies it
-    covers.  The memberships are hash-partitioned by cookie and checkpointed
-    once, so the anti join of each step needs no shuffle of the large side,
-    and every step's remainder is checkpointed to cut lineage.  Only the one
-    chosen row of each step reaches the driver.
+    Cookies with the same segments are covered together, so the log is reduced once
+    to the number of cookies per distinct segment set.  Each step counts, over the sets
+    that hold no chosen segment yet, the cookies of every segment and takes the best
+    (ties by segment in byte order); only that row reaches the driver.
     """
     if k < 1:
         raise ValueError("k must be a positive integer")
-    remaining = cookie_segment_pairs(log).repartition("cookie_id").checkpoint()
-    rows, covered = [], 0
+    sets = cookie_segment_sets(log).groupBy("segment_set").agg(F.count("*").alias("cookies")).checkpoint()
+    rows, covered, chosen = [], 0, []
     for step in range(1, k + 1):
+        left = sets.filter(~F.arrays_overlap("segment_set", string_array(chosen)))
         best = (
-            remaining.groupBy("segment").agg(F.count("*").alias("added"))
-            .orderBy(F.desc("added"), F.asc("segment")).limit(1).collect()
+            left.select("cookies", F.explode("segment_set").alias("segment")).groupBy("segment").agg(F.sum("cookies").alias("added"))
+            .orderBy(F.desc("added"), F.asc("segment")).first()
         )
-        if not best or best[0]["added"] == 0:
+        if best is None:
             break
-        segment, added = best[0]["segment"], int(best[0]["added"])
-        covered += added
-        rows.append((step, segment, added, covered))
-        taken = remaining.filter(F.col("segment") == segment).select("cookie_id")
-        remaining = remaining.join(taken, "cookie_id", "left_anti").checkpoint()
+        covered += best["added"]
+        chosen.append(best["segment"])
+        rows.append((step, best["segment"], best["added"], covered))
     return spark.createDataFrame(rows, GREEDY_SCHEMA)
 
 

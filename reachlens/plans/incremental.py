@@ -84,14 +84,14 @@ def applied_days(done: list[versioned.Commit]) -> set[dt.date]:
     return {dt.date.fromisoformat(c.tag) for c in done if c.tag != WHOLE}
 
 
-def _parts(done: list[versioned.Commit]) -> list[str]:
+def parts(done: list[versioned.Commit]) -> list[str]:
     """Folders whose rows make up the tables: the last whole one and what was appended since."""
     whole = max((i for i, c in enumerate(done) if c.tag == WHOLE), default=0)
     return list(dict.fromkeys(c.version for c in done[whole:]))
 
 
 def _read(spark: SparkSession, done: list[versioned.Commit], rollup: Rollup, lg_k: int) -> DataFrame:
-    folders = [os.path.join(part, rollup.name) for part in _parts(done)]
+    folders = [os.path.join(part, rollup.name) for part in parts(done)]
     if not folders:
         return spark.createDataFrame([], rollup.schema)
     return merge_rollups(spark.read.schema(rollup.schema).parquet(*folders), rollup.keys, lg_k)
@@ -127,7 +127,7 @@ def apply_days(spark: SparkSession, log: DataFrame, table_path: str, days: list[
     added = [versioned.Commit(seq + i, day.isoformat(), version, None, None) for i, day in enumerate(new)]
     versioned.commit_all(spark, table_path, added)
     done += added
-    if len(_parts(done)) > appends:
+    if len(parts(done)) > appends:
         seq = done[-1].seq + 1
         version = _write({r.name: _read(spark, done, r, lg_k) for r in rollups}, table_path, seq)
         versioned.commit(spark, table_path, seq, WHOLE, version)

@@ -158,13 +158,13 @@ def ad_frequency_distribution(log: DataFrame, cap: int = 10) -> DataFrame:
 def reach_accuracy_audit(log: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per ad: sketch reach next to the exact distinct cookie count, and their error.
 
-    One grouping computes both: the distinct count is planned in two levels
-    (by ad and cookie, then by ad), carrying the partial sketches along.
-    ``relative_error`` is NULL for an ad without cookies.
+    Both are taken from the distinct cookies of each ad, so the sketches are built
+    once per ad and not carried along with every cookie.  ``relative_error`` is NULL
+    for an ad without cookies.
     """
-    per_ad = log.groupBy("ad_id").agg(
+    per_ad = log.select("ad_id", "cookie_id").distinct().groupBy("ad_id").agg(
         sketch_size(build_sketch("cookie_id", lg_k)).alias("sketch_reach"),
-        F.count_distinct("cookie_id").cast("bigint").alias("exact_reach"),
+        F.count("cookie_id").alias("exact_reach"),
     )
     error = F.col("sketch_reach") - F.col("exact_reach")
     return per_ad.select(

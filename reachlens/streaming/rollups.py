@@ -7,7 +7,8 @@ replayed after a restart is skipped: no row is lost and none is counted twice.
 
 The activity rollup is a streaming aggregation: the per-key sketches and sums
 live in the state store of the checkpoint, and in update mode each batch
-emits only the keys it changed, which replace their rows in the stored table.
+emits only the keys it changed, whose rows are added to the stored table; readers
+take each key's latest one.
 
 Hourly reach closes windows on the arrival clock.  A row counts in the UTC
 clock hour of its ``event_time`` only if its ``ingest_time`` is before the
@@ -23,9 +24,11 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reachlens.functions.sketches import DEFAULT_LG_K, build_sketch, merge_sketches, sketch_size
 from reachlens.operators.rollups import MEASURES, with_reach
+from reachlens.plans.incremental import APPENDS, WHOLE, parts
 from reachlens.plans.timeline import MICROS_PER_HOUR
 from reachlens.sources import schemas, versioned
 
@@ -58,35 +61,39 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return query
 
 
-def upsert_changed_keys(spark: SparkSession, changed: DataFrame, batch_id: int, table_path: str) -> None:
-    """Replace the stored rows of the keys a batch changed, once per batch id.
+def upsert_changed_keys(spark: SparkSession, changed: DataFrame, batch_id: int, table_path: str,
+                        appends: int = APPENDS) -> None:
+    """Add the rows of the keys a batch changed to the stored table, once per batch id.
 
-    ``changed`` holds the full current state of each changed (ad_id, site_id);
-    keys match NULL to NULL.
+    ``changed`` holds the full current state of each changed (ad_id, site_id).
+    Readers take each key's latest row; after ``appends`` batches these are written
+    once as a whole, so a batch costs what it changed and not the size of the table.
     """
     done = versioned.commits(spark, table_path)
     tag = f"batch-{batch_id}"
     if any(c.tag == tag for c in done):
         return
     seq = (done[-1].seq + 1) if done else 1
-    cols = ["ad_id", "site_id", "cookies_sketch", *MEASURES]
-    rows = changed.select(*cols)
-    previous = [c.version for c in done if c.version]
-    if previous:
-        current = spark.read.schema(schemas.ACTIVITY_LOG).parquet(previous[-1])
-        keys = rows.select(F.col("ad_id").alias("k_ad"), F.col("site_id").alias("k_site"))
-        same_key = current["ad_id"].eqNullSafe(keys["k_ad"]) & current["site_id"].eqNullSafe(keys["k_site"])
-        rows = current.join(keys, same_key, "left_anti").select(*cols).unionByName(rows)
-    version = versioned.write_version(rows, table_path, seq)
+    version = versioned.write_version(changed.select(*schemas.ACTIVITY_LOG.names, F.lit(seq).cast("bigint").alias("seq")), table_path, seq)
     versioned.commit(spark, table_path, seq, tag, version)
+    done = versioned.commits(spark, table_path)
+    if len(parts(done)) > appends:
+        whole = versioned.write_version(_latest(spark, done).withColumn("seq", F.lit(seq + 1).cast("bigint")), table_path, seq + 1)
+        versioned.commit(spark, table_path, seq + 1, WHOLE, whole)
+
+
+def _latest(spark: SparkSession, done: list[versioned.Commit]) -> DataFrame:
+    """Each key's row of the last batch that changed it."""
+    if not done:
+        return spark.createDataFrame([], schemas.ACTIVITY_LOG)
+    rows = spark.read.schema(StructType([*schemas.ACTIVITY_LOG.fields, StructField("seq", LongType())])).parquet(*parts(done))
+    last = rows.groupBy("ad_id", "site_id").agg(F.max_by(F.struct("cookies_sketch", *MEASURES), "seq").alias("last"))
+    return last.select("ad_id", "site_id", "last.*")
 
 
 def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
     """The rollup as the last batch left it, with ``reach``; empty before the first."""
-    version = versioned.current_version(spark, table_path)
-    rows = spark.createDataFrame([], schemas.ACTIVITY_LOG) if version is None else (
-        spark.read.schema(schemas.ACTIVITY_LOG).parquet(version))
-    return with_reach(rows)
+    return with_reach(_latest(spark, versioned.commits(spark, table_path)))
 
 
 def streaming_activity_rollup(spark: SparkSession, source_path: str, table_path: str,

@@ -99,6 +99,9 @@ def test_streaming_rollup_survives_restart(spark):
     # A micro-batch replayed after a crash is recognised by its id and skipped.
     replayed = rollups.activity_rollup(spark.createDataFrame(second, schemas.IMPRESSION_LOG_TIMED))
     stream.upsert_changed_keys(spark, replayed, 1, table)
+    # After many batches the table is written as a whole, which changes nothing.
+    for batch in (100, 101):
+        stream.upsert_changed_keys(spark, stream.read_rollup(spark, table).limit(2), batch, table, appends=2)
     assert _snapshot(stream.read_rollup(spark, table)) == expected
     rerun = stream.streaming_activity_rollup(spark, source, table, max_files_per_trigger=1)
     assert _snapshot(rerun) == expected
