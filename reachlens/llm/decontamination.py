@@ -22,6 +22,8 @@ from reachlens.llm.common import read, shingle_hashes, without
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Words from which on an item tells that a document was copied from the benchmark.
+TELLING_WORDS = 8
 #: Items are searched in blocks of about this much text, each sent to all executors.
 BLOCK_CHARS = 20_000_000
 
@@ -120,9 +122,14 @@ def contained_items(
     return found
 
 
-def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    return without(docs, lambda rows: contained_items(rows, items))
+def without_items(docs: DataFrame, items: DataFrame, min_words: int = TELLING_WORDS) -> DataFrame:
+    """The documents that contain no item, with all their columns.
+
+    Items of fewer than ``min_words`` words, such as an answer that is one name, stand
+    in many texts by chance and remove nothing.
+    """
+    telling = items.filter(F.regexp_count("text", F.lit(r"[A-Za-z0-9[^\x00-\x7F]]+")) >= min_words)
+    return without(docs, lambda rows: contained_items(rows, telling))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

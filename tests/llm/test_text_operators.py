@@ -181,6 +181,13 @@ def test_contained_items(spark, prose):
     assert found == {(0, 1), (1, 2)}
 
 
+def test_short_benchmark_items_remove_nothing(spark):
+    long_item = "Which river flows through the old town of Paris?"
+    docs = spark.createDataFrame([(0, "Paris in May"), (1, f"Quiz: {long_item} The Seine."), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(0, "Paris"), (1, long_item), (2, None), (3, "")], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.without_items(docs, items).collect()} == {0, 2}
+
+
 def test_quality_counts_match_brute_force(spark, prose):
     texts = [*ODD_TEXTS, *prose[:10], "a b c\na b c\n\n \n# a b c $", "x y x y x y"]
     counts = quality_rules.with_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
