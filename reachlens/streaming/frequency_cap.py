@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,15 @@ def first_excess(seen: int, rows: Iterator[pd.DataFrame], cap: int) -> tuple[int
     Rows come in any order.  Of all rows only the earliest that together exceed the
     cap are held, at most one more than the cap.
     """
-    total, earliest = seen, pd.DataFrame({"arrived": [], "impressions": []}, dtype="int64")
+    total, held = seen, np.zeros((0, 2), np.int64)
     for part in rows:
-        total += int(part["impressions"].sum())
-        earliest = pd.concat([earliest, part[["arrived", "impressions"]]]).sort_values("arrived", kind="stable")
-        before = seen + earliest["impressions"].cumsum() - earliest["impressions"]
-        earliest = earliest[before <= cap]
-    return total, int(earliest["arrived"].iloc[-1]) if total > cap else None
+        arrived = part[["arrived", "impressions"]].to_numpy(np.int64)
+        total += int(arrived[:, 1].sum())
+        held = np.concatenate([held, arrived])
+        if total > cap:
+            held = held[np.argsort(held[:, 0], kind="stable")]
+            held = held[seen + np.cumsum(held[:, 1]) - held[:, 1] <= cap]
+    return total, int(held[-1, 0]) if total > cap else None
 
 
 def cap_alerts(stream: DataFrame, ad_catalog: DataFrame, cap: int = 10, lateness_hours: int = 2,
