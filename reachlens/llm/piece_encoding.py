@@ -29,7 +29,7 @@ SPACE_MARK = "▁"
 WORD = re.compile(rf"[ {SPACE_MARK}]*[^ {SPACE_MARK}]+|[ {SPACE_MARK}]+")
 TRAILING = re.compile(rf"(?: |{SPACE_MARK})+\Z".encode())
 #: A task starts its vocabulary anew beyond this many characters of distinct words.
-VOCABULARY_CHARACTERS = 8_000_000
+VOCABULARY_CHARACTERS = 3_000_000
 
 
 class CharacterMap:
