@@ -218,7 +218,7 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(_model_path(model_path), "rb") as file:
             pieces = Pieces(file.read())
-        for batch in by_size(batches, "text", 2_000_000):
+        for batch in by_size(batches, "text", 500_000):
             ids, starts, ends, firsts = pieces.spans([text or "" for text in batch["text"].to_pylist()])
             lists = [pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(a, pa.int32())) for a in (ids, starts, ends)]
             columns = [batch["doc_id"].cast(id_type), pa.array(np.diff(firsts), pa.int64()), *lists]
