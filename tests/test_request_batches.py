@@ -34,3 +34,8 @@ def test_a_request_meets_one_sketch_for_each_listed_key(log, asked):
     assert rows.filter("request_id = 3 and cookies_sketch is not null").count() == 2
     assert found(requests.audience_estimate_batch(asked, activity_rollup(log))) == {
         1: (120, 140, 120), 2: (3, 13, 3), 3: (120, 520, 120), 4: (0, 0, 0)}
+
+
+def test_exclusion(log, asked):
+    got = requests.audience_exclusion_batch(asked, activity_rollup(log), segment_rollup(log))
+    assert found(got) == {1: (120, 40), 2: (3, 0), 3: (120, 120), 4: (0, 0)}
