@@ -39,3 +39,8 @@ def test_a_request_meets_one_sketch_for_each_listed_key(log, asked):
 def test_exclusion(log, asked):
     got = requests.audience_exclusion_batch(asked, activity_rollup(log), segment_rollup(log))
     assert found(got) == {1: (120, 40), 2: (3, 0), 3: (120, 120), 4: (0, 0)}
+
+
+def test_intersection(log, asked):
+    got = requests.audience_intersection_batch(asked, activity_rollup(log), segment_rollup(log))
+    assert found(got) == {1: (80,), 2: (3,), 3: (0,), 4: (0,)}
