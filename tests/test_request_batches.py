@@ -44,3 +44,9 @@ def test_exclusion(log, asked):
 def test_intersection(log, asked):
     got = requests.audience_intersection_batch(asked, activity_rollup(log), segment_rollup(log))
     assert found(got) == {1: (80,), 2: (3,), 3: (0,), 4: (0,)}
+
+
+def test_profile(log, asked):
+    rows = requests.audience_profile_batch(asked, activity_rollup(log), segment_rollup(log)).collect()
+    assert {tuple(r)[:2]: r["overlap"] for r in rows} == {
+        (1, "s"): 80, (1, "t"): 120, (2, "s"): 2, (2, "t"): 3, (3, "s"): 80, (3, "t"): 120, (4, "s"): 0, (4, "t"): 0}
