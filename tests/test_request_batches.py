@@ -50,3 +50,8 @@ def test_profile(log, asked):
     rows = requests.audience_profile_batch(asked, activity_rollup(log), segment_rollup(log)).collect()
     assert {tuple(r)[:2]: r["overlap"] for r in rows} == {
         (1, "s"): 80, (1, "t"): 120, (2, "s"): 2, (2, "t"): 3, (3, "s"): 80, (3, "t"): 120, (4, "s"): 0, (4, "t"): 0}
+
+
+def test_answers(log, asked):
+    assert found(requests.request_answers(asked, activity_rollup(log), segment_rollup(log))) == {
+        1: (120, 80, 80, 140, 120), 2: (3, 120, 3, 13, 3), 3: (120, 0, 0, 520, 120), 4: (0, 80, 0, 0, 0)}
