@@ -1,8 +1,8 @@
 """Alerts while the log streams in: cookies that a campaign shows more in a day than its cap allows.
 
-State is one small count per campaign, cookie and UTC day.  A row counts if it arrives
-before its day's end plus an allowed delay; once the arrival clock passes that, a timer
-drops the day's counts.  Alerts go to a file sink that the stream's checkpoint keeps
+State is one small count per campaign, cookie and UTC day, kept in groups of many
+cookies, as every group costs a call.  A row counts if it arrives before its day's end
+plus an allowed delay; once the arrival clock passes that, a timer drops the day's counts.  Alerts go to a file sink that the stream's checkpoint keeps
 consistent, so a restart neither loses nor repeats one.
 """
 
@@ -20,24 +20,32 @@ from pyspark.sql.streaming.state import GroupState
 from reachlens.plans.timeline import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from reachlens.streaming.rollups import log_stream
 
+#: Groups that the cookies of one day are dealt into.
+BUCKETS = 64
+#: An arrival earlier than any other.
+BEFORE = np.iinfo(np.int64).min
+COUNTED = ["campaign_id", "cookie_id"]
 ALERTS = "campaign_id bigint, cookie_id string, day date, exceeded_at timestamp"
 
 
-def first_excess(seen: int, rows: Iterator[pd.DataFrame], cap: int) -> tuple[int, int | None]:
-    """The count after some rows (``arrived``, ``impressions``), and when it first exceeded ``cap``, if it does.
+def count_rows(seen: pd.DataFrame | None, parts: Iterator[pd.DataFrame], cap: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The counts after some rows, and the rows, in any order, with which a cookie exceeds ``cap`` at first.
 
-    Rows come in any order.  Of all rows only the earliest that together exceed the
-    cap are held, at most one more than the cap.
+    ``seen`` has the counts before as rows that arrived ``BEFORE`` all others.
     """
-    total, held = seen, np.zeros((0, 2), np.int64)
-    for part in rows:
-        arrived = part[["arrived", "impressions"]].to_numpy(np.int64)
-        total += int(arrived[:, 1].sum())
-        held = np.concatenate([held, arrived])
-        if total > cap:
-            held = held[np.argsort(held[:, 0], kind="stable")]
-            held = held[seen + np.cumsum(held[:, 1]) - held[:, 1] <= cap]
-    return total, int(held[-1, 0]) if total > cap else None
+    rows = pd.concat([seen, *parts])[[*COUNTED, "arrived", "impressions"]].sort_values("arrived", kind="stable")
+    of_cookie = rows.groupby(COUNTED, sort=False)["impressions"]
+    total = of_cookie.cumsum()
+    exceeding = rows[(total > cap) & (total - rows["impressions"] <= cap) & (rows["arrived"] > BEFORE)]
+    return of_cookie.sum().reset_index().assign(arrived=BEFORE), exceeding
+
+
+def first_excess(seen: int, rows: Iterator[pd.DataFrame], cap: int) -> tuple[int, int | None]:
+    """One cookie's count after some rows (``arrived``, ``impressions``), and when it first exceeded ``cap``, if it does."""
+    one = dict.fromkeys(COUNTED, 0)
+    before = pd.DataFrame([{**one, "arrived": BEFORE, "impressions": seen}])
+    counts, exceeding = count_rows(before, (part.assign(**one) for part in rows), cap)
+    return int(counts["impressions"].iloc[0]), int(exceeding["arrived"].iloc[0]) if len(exceeding) else None
 
 
 def cap_alerts(stream: DataFrame, ad_catalog: DataFrame, cap: int = 10, lateness_hours: int = 2,
@@ -56,27 +64,29 @@ def cap_alerts(stream: DataFrame, ad_catalog: DataFrame, cap: int = 10, lateness
         .select("ad_id", "cookie_id", "impressions", "ingest_time", F.unix_micros("ingest_time").alias("arrived"), utc_day().alias("day"))
         .withColumn("deadline", day_end + lateness_hours * MICROS_PER_HOUR).filter("arrived < deadline")
         .join(ad_catalog.select("ad_id", "campaign_id"), "ad_id")
-        .select("campaign_id", "cookie_id", F.unix_date("day").alias("day"), "ingest_time", "arrived", "impressions")
+        .select("campaign_id", "cookie_id", F.unix_date("day").alias("day"), "ingest_time", "arrived", "impressions",
+                F.pmod(F.xxhash64(*COUNTED), F.lit(BUCKETS)).alias("bucket"))
     )
 
     def watch(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        (seen,) = state.get if state.exists else (0,)
-        if seen <= cap:
-            seen, exceeded_at = first_excess(seen, rows, cap)
-            if exceeded_at is not None:
-                yield pd.DataFrame([(*key, exceeded_at)], columns=["campaign_id", "cookie_id", "day", "exceeded_at"])
-        deadline = ((int(key[2]) + 1) * MICROS_PER_DAY + lateness_hours * MICROS_PER_HOUR) // 1000
+        *keys, counts = state.get if state.exists else ([], [], [])
+        seen = pd.DataFrame({**dict(zip(COUNTED, keys)), "arrived": BEFORE, "impressions": counts})
+        seen, exceeding = count_rows(seen if len(seen) else None, rows, cap)
+        if len(exceeding):
+            yield exceeding.assign(day=key[0], exceeded_at=exceeding["arrived"])[[*COUNTED, "day", "exceeded_at"]]
+        deadline = ((int(key[0]) + 1) * MICROS_PER_DAY + lateness_hours * MICROS_PER_HOUR) // 1000
         if deadline > state.getCurrentWatermarkMs():
-            state.update((seen,))
+            state.update(tuple(seen[name].tolist() for name in (*COUNTED, "impressions")))
             state.setTimeoutTimestamp(int(deadline))
         elif state.exists:
             state.remove()
 
-    alerts = counted.groupBy("campaign_id", "cookie_id", "day").applyInPandasWithState(
-        watch, "campaign_id bigint, cookie_id string, day int, exceeded_at bigint", "seen bigint", "append", "EventTimeTimeout")
+    alerts = counted.groupBy("day", "bucket").applyInPandasWithState(
+        watch, "campaign_id bigint, cookie_id string, day int, exceeded_at bigint",
+        "campaign_id array<bigint>, cookie_id array<string>, seen array<bigint>", "append", "EventTimeTimeout")
     return alerts.select("campaign_id", "cookie_id", F.date_from_unix_date("day").alias("day"),
                          F.timestamp_micros("exceeded_at").alias("exceeded_at"))
 
