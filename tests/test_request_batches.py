@@ -55,3 +55,23 @@ def test_profile(log, asked):
 def test_answers(log, asked):
     assert found(requests.request_answers(asked, activity_rollup(log), segment_rollup(log))) == {
         1: (120, 80, 80, 140, 120), 2: (3, 120, 3, 13, 3), 3: (120, 0, 0, 520, 120), 4: (0, 80, 0, 0, 0)}
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_listed_keys_are_merged(log, asked):
+    listed = asked.selectExpr("'site' kind", "explode(sites) key").distinct()
+    assert {row[1] for row in requests.key_rollup(activity_rollup(log), listed=listed).collect()} == {"large", "small"}
+
+
+@pytest.mark.parametrize("batch", [requests.audience_exclusion_batch, requests.audience_intersection_batch])
+def test_sketch_answers_sum_no_measures(log, asked, batch):
+    assert "impressions" not in plan_of(batch(asked, activity_rollup(log).cache(), segment_rollup(log))).split("InMemoryRelation")[0]
+
+
+def test_segment_sketches_go_to_the_requests(log, asked):
+    unions = requests.segment_unions(requests.clean_requests(asked), segment_rollup(log))
+    assert "rightHint=(strategy=broadcast)" in plan_of(unions)
+    assert {row["request_id"] for row in unions.collect()} == {1, 2, 3, 4}
