@@ -75,3 +75,9 @@ def test_segment_sketches_go_to_the_requests(log, asked):
     unions = requests.segment_unions(requests.clean_requests(asked), segment_rollup(log))
     assert "rightHint=(strategy=broadcast)" in plan_of(unions)
     assert {row["request_id"] for row in unions.collect()} == {1, 2, 3, 4}
+
+
+def test_audience_sketches_sum_no_measures(log, asked):
+    sketches = requests.audience_sketches(asked, activity_rollup(log).cache())
+    assert "impressions" not in plan_of(sketches).split("InMemoryRelation")[0]
+    assert {row["request_id"] for row in sketches.collect()} == {1, 2, 3, 4}
