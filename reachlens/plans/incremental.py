@@ -94,7 +94,9 @@ def _read(spark: SparkSession, done: list[versioned.Commit], rollup: Rollup, lg_
     folders = [os.path.join(part, rollup.name) for part in parts(done)]
     if not folders:
         return spark.createDataFrame([], rollup.schema)
-    return merge_rollups(spark.read.schema(rollup.schema).parquet(*folders), rollup.keys, lg_k)
+    rows = spark.read.schema(rollup.schema).parquet(*folders)
+    # one folder holds every key once
+    return merge_rollups(rows, rollup.keys, lg_k) if len(folders) > 1 else rows
 
 
 def read_rollup(spark: SparkSession, table_path: str, rollup: Rollup = ACTIVITY, lg_k: int = DEFAULT_LG_K) -> DataFrame:

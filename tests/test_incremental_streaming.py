@@ -164,3 +164,12 @@ def test_hourly_stream_returns_windows_still_open(spark):
         os.link(os.path.join(staging, f"log-{k}.parquet"), os.path.join(source, f"log-{k}.parquet"))
         got = stream.hourly_reach_stream(spark, source, table)
     assert _hourly_rows(got) == _hourly_brute_force(rows)
+
+
+def test_a_table_in_one_folder_is_read_without_merging(spark, tmp_path):
+    path = str(tmp_path / "rollups")
+    incremental.apply_days(spark, _log(spark), path)
+    for rollup in incremental.BOTH:
+        stored = incremental.read_rollup(spark, path, rollup)
+        assert "Aggregate" not in stored._jdf.queryExecution().optimizedPlan().toString()
+        assert stored.count() == stored.select(*rollup.keys).distinct().count()
