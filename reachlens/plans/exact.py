@@ -9,6 +9,8 @@ memberships rather than sketches:
   it is one-to-one, and the set is expanded afterwards row by row, with the
   per-(key, segment) counts pre-aggregated in the same task, so no join ever
   emits all pairs of a group.
+
+Many requests at once are counted over blocks of cookies (``cookie_blocks``).
 """
 
 from __future__ import annotations
@@ -19,12 +21,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from reachlens.operators.filters import ads_or_sites
 from reachlens.operators.segments import cookie_segment_pairs
+from reachlens.plans import cookie_blocks
 from reachlens.plans.requests import clean_requests
-from reachlens.util import checked_broadcast, string_array
-
-#: Most listed ads and sites of all requests together that are sent to every task.
-WANTED_ROWS = 1_000_000
-
+from reachlens.util import string_array
 
 def key_cookies(log: DataFrame, key: str) -> DataFrame:
     """Distinct ``(key, cookie_id)`` pairs with both non-NULL."""
@@ -45,67 +44,13 @@ def cookie_segment_sets(log: DataFrame) -> DataFrame:
     return pairs.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
 
 
-def request_cookies(req: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct ``(request_id, cookie_id)``: the exact audience of every request.
-
-    One scan keys each log row by its ad and by its site.  Distinct (kind, key,
-    cookie) triples are placed by cookie and stay there: the requests' lists are sent
-    to them while they are small, so matching, telling apart and a later join on the
-    cookie move no (request, cookie) pair.
-    """
-    rows = log.select("ad_id", "site_id", "cookie_id")
-    keyed = rows.select(
-        "cookie_id",
-        F.explode(F.array(
-            F.struct(F.lit("ad").alias("kind"), F.col("ad_id").alias("key")),
-            F.struct(F.lit("site").alias("kind"), F.col("site_id").alias("key")),
-        )).alias("k"),
-    ).select("k.kind", "k.key", "cookie_id").filter(
-        F.col("key").isNotNull() & F.col("cookie_id").isNotNull()).distinct().repartition("cookie_id")
-    wanted = (
-        req.select("request_id", F.lit("ad").alias("kind"), F.explode("ads").alias("key"))
-        .unionByName(req.select("request_id", F.lit("site").alias("kind"), F.explode("sites").alias("key")))
-    )
-    wanted = checked_broadcast(wanted, WANTED_ROWS)
-    return keyed.join(wanted, ["kind", "key"]).select("request_id", "cookie_id").distinct()
-
-
-def _sets_matching(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each (wanted key, segment set) pair once when they share a segment.
-
-    ``sets`` has ``segment_set`` and a count; ``wanted`` has a key, a
-    ``wanted`` list and one exploded ``segment``.  A set joins through each
-    shared segment and is kept only through the smallest one.
-    """
-    exploded = sets.select("*", F.explode("segment_set").alias("segment"))
-    return exploded.join(wanted, "segment").filter(
-        F.col("segment") == F.array_min(F.array_intersect("segment_set", "wanted"))
-    ).drop("segment")
-
-
 def audience_intersection_exact(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Per request: exact ``audience``, ``segment_reach`` and ``overlap`` cookie counts."""
     req = clean_requests(requests)
-    sets = cookie_segment_sets(log)
-    members = request_cookies(req, log).join(sets, "cookie_id", "left").join(
-        req.select("request_id", F.col("segments").alias("wanted")), "request_id")
-    audience = members.groupBy("request_id").agg(
-        F.count("*").alias("audience"),
-        F.count_if(F.coalesce(F.arrays_overlap("segment_set", "wanted"), F.lit(False))).alias("overlap"),
-    )
-    set_sizes = sets.groupBy("segment_set").agg(F.count("*").alias("cookies"))
-    wanted = req.select("request_id", F.col("segments").alias("wanted"), F.explode("segments").alias("segment"))
-    reach = _sets_matching(set_sizes, wanted).groupBy("request_id").agg(
-        F.sum("cookies").alias("segment_reach"))
-    zero = F.lit(0).cast("bigint")
-    rows = (
-        req.select("request_id", zero.alias("audience"), zero.alias("segment_reach"), zero.alias("overlap"))
-        .unionByName(audience.select("request_id", "audience", zero.alias("segment_reach"), "overlap"))
-        .unionByName(reach.select("request_id", zero.alias("audience"), "segment_reach", zero.alias("overlap")))
-    )
-    return rows.groupBy("request_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("audience", "segment_reach", "overlap")]
-    )
+    kind = req.schema["request_id"].dataType.simpleString()
+    counts = cookie_blocks.over_blocks(
+        log, req, cookie_blocks.audience_counts, f"request_id {kind}, audience long, segment_reach long, overlap long")
+    return counts.groupBy("request_id").agg(*[F.sum(c).alias(c) for c in ("audience", "segment_reach", "overlap")])
 
 
 def top_segments_per_request(requests: DataFrame, log: DataFrame, top: int = 10) -> DataFrame:
@@ -114,9 +59,22 @@ def top_segments_per_request(requests: DataFrame, log: DataFrame, top: int = 10)
     Exact overlaps; ties by segment in byte order; ranks without gaps.
     """
     req = clean_requests(requests)
-    members = request_cookies(req, log).join(cookie_segment_sets(log), "cookie_id")
-    overlaps = members.select("request_id", F.explode("segment_set").alias("segment")).groupBy(
-        "request_id", "segment").agg(F.count("*").cast("bigint").alias("overlap"))
+    keys = req.select("request_id", F.explode(F.concat(
+        F.transform("ads", lambda x: F.struct(F.lit("ad").alias("kind"), x.alias("key"))),
+        F.transform("sites", lambda x: F.struct(F.lit("site").alias("kind"), x.alias("key"))),
+    )).alias("k")).select("request_id", "k.kind", "k.key")
+    # requests that share a popular ad or site have its cookies counted once
+    usual = keys.join(keys.groupBy("kind", "key").agg(F.count("*").alias("requests")), ["kind", "key"])
+    first = usual.groupBy("request_id").agg(F.max(F.struct("requests", "kind", "key")).alias("f")).select(
+        "request_id", "f.kind", "f.key")
+    kind = req.schema["request_id"].dataType.simpleString()
+    counts = cookie_blocks.over_blocks(
+        log, req.drop("segments").join(first, "request_id"), cookie_blocks.segment_counts,
+        f"request_id {kind}, kind string, key string, segment string, overlap long")
+    sharing = first.withColumnRenamed("request_id", "sharing")
+    overlaps = counts.groupBy("request_id", "kind", "key", "segment").agg(F.sum("overlap").alias("overlap")).join(
+        sharing, ["kind", "key"], "left").groupBy(F.coalesce("request_id", "sharing").alias("request_id"), "segment").agg(
+        F.sum("overlap").alias("overlap"))
     order = Window.partitionBy("request_id").orderBy(F.desc("overlap"), F.asc("segment"))
     ranked = overlaps.filter(F.col("overlap") > 0).withColumn("rank", F.row_number().over(order))
     return ranked.filter(F.col("rank") <= top).select(
