@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from reachlens.plans import cookie_blocks, exact
@@ -35,3 +37,14 @@ def test_counts_of_blocks_add_up(spark, rows, asked):
     got = {tuple(row) for row in exact.audience_intersection_exact(asked, log_df(spark, [(*r, ) for r in rows])).collect()}
     sets = {request[0]: cookies_of(rows, request) for request in REQUESTS}
     assert got == {(i, len(a), len(s), len(a & s)) for i, (a, s) in sets.items()}
+
+
+def test_segments_of_blocks_add_up(spark, rows, asked):
+    carried = {(r[2], s) for r in rows if r[2] is not None for s in r[5] or [] if s is not None}
+    want = set()
+    for request in REQUESTS:
+        audience, _ = cookies_of(rows, request)
+        counts = Counter(s for cookie, s in carried if cookie in audience)
+        best = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
+        want |= {(request[0], rank, *entry) for rank, entry in enumerate(best, 1)}
+    assert {tuple(row) for row in exact.top_segments_per_request(asked, log_df(spark, rows), 3).collect()} == want
