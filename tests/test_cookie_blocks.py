@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from reachlens.plans import cookie_blocks, exact
+from reachlens.plans import cookie_blocks, exact, requests
 from tests.fixtures import log_df
 
 
@@ -29,7 +29,8 @@ def cookies_of(rows, request):
 
 @pytest.fixture
 def asked(spark, monkeypatch):
-    monkeypatch.setattr(cookie_blocks.over_blocks, "__defaults__", (40,))
+    for blocks in (cookie_blocks.over_blocks, cookie_blocks.over_row_blocks):
+        monkeypatch.setattr(blocks, "__defaults__", (40,))
     return spark.createDataFrame(REQUESTS, "request_id long, ads array<string>, sites array<string>, segments array<string>")
 
 
@@ -48,3 +49,12 @@ def test_segments_of_blocks_add_up(spark, rows, asked):
         best = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:3]
         want |= {(request[0], rank, *entry) for rank, entry in enumerate(best, 1)}
     assert {tuple(row) for row in exact.top_segments_per_request(asked, log_df(spark, rows), 3).collect()} == want
+
+
+def test_measures_of_blocks_add_up(spark, rows, asked):
+    rows = rows + [("ad1", "large", None, 5, None, ["s1", "s4"]), ("ad1", "large", "c1", None, 3, ["s0"])] * 2
+    want = set()
+    for request in REQUESTS:
+        found = [r for r in rows if set(r[5] or []) & set(request[3] or [])]
+        want.add((request[0], len({r[2] for r in found} - {None}), sum(r[3] or 0 for r in found), sum(r[4] or 0 for r in found)))
+    assert {tuple(row) for row in requests.segments_estimate_raw_batch(asked, log_df(spark, rows)).collect()} == want
