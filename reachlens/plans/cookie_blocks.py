@@ -135,6 +135,8 @@ def measure_sums(log: pa.Table, req: pa.Table) -> pa.Table:
 def segment_counts(log: pa.Table, req: pa.Table) -> pa.Table:
     """Cookies of every segment within the audiences, in two parts that add up.
 
+    A part is one row with its segments and their ``overlaps`` as lists, as most
+    requests have a few cookies of many segments in every block.
     Rows without a ``request_id`` count the cookies of one ad or site, once for all
     requests whose ``kind`` and ``key`` name it; the others count the cookies that the
     request's remaining ads and sites add.
@@ -165,9 +167,10 @@ def segment_counts(log: pa.Table, req: pa.Table) -> pa.Table:
             held = np.zeros(block.size, bool)
             held[first] = True
             add((request, "request", str(request)), cookies[~held[cookies]])
-    rows = np.repeat(np.arange(len(owners)), [len(segments) for segments, _ in found])
-    of_owner = [pa.array([owner[i] for owner in owners], kind).take(pa.array(rows)) for i, kind in enumerate(
+    of_owner = [pa.array([owner[i] for owner in owners], kind) for i, kind in enumerate(
         (req.schema.field("request_id").type, pa.string(), pa.string()))]
+    ends = pa.array(np.cumsum([0, *(len(segments) for segments, _ in found)]), pa.int32())
     segments, times = (np.concatenate([NONE, *(part[i] for part in found)]) for i in range(2))
-    return pa.table([*of_owner, pa.array(names, pa.string()).take(pa.array(segments)), pa.array(times)],
-                    ["request_id", "kind", "key", "segment", "overlap"])
+    lists = (pa.array(names, pa.string()).take(pa.array(segments)), pa.array(times, pa.int32()))
+    return pa.table([*of_owner, *(pa.ListArray.from_arrays(ends, values) for values in lists)],
+                    ["request_id", "kind", "key", "segments", "overlaps"])

@@ -70,7 +70,10 @@ def top_segments_per_request(requests: DataFrame, log: DataFrame, top: int = 10)
     kind = req.schema["request_id"].dataType.simpleString()
     counts = cookie_blocks.over_blocks(
         log, req.drop("segments").join(first, "request_id"), cookie_blocks.segment_counts,
-        f"request_id {kind}, kind string, key string, segment string, overlap long")
+        f"request_id {kind}, kind string, key string, segments array<string>, overlaps array<int>")
+    # the lists are moved as they are, and taken apart where they are added up
+    counts = counts.repartition("request_id", "kind", "key").select(
+        "request_id", "kind", "key", F.inline(F.arrays_zip(F.col("segments").alias("segment"), F.col("overlaps").alias("overlap"))))
     sharing = first.withColumnRenamed("request_id", "sharing")
     overlaps = counts.groupBy("request_id", "kind", "key", "segment").agg(F.sum("overlap").alias("overlap")).join(
         sharing, ["kind", "key"], "left").groupBy(F.coalesce("request_id", "sharing").alias("request_id"), "segment").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -58,3 +59,9 @@ def test_measures_of_blocks_add_up(spark, rows, asked):
         found = [r for r in rows if set(r[5] or []) & set(request[3] or [])]
         want.add((request[0], len({r[2] for r in found} - {None}), sum(r[3] or 0 for r in found), sum(r[4] or 0 for r in found)))
     assert {tuple(row) for row in requests.segments_estimate_raw_batch(asked, log_df(spark, rows)).collect()} == want
+
+
+def test_segment_lists_of_blocks_are_moved_whole(spark, rows, asked):
+    plan = exact.top_segments_per_request(asked, log_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(request_id" in plan
+    assert not re.search(r"hashpartitioning\(request_id#\d+L?, kind#\d+, key#\d+, segment#", plan)
