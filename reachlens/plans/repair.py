@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachlens.plans.quality import loose_name
+from reachlens.util import checked_broadcast
 
 #: Most segment names that are written into the query itself.
 TAXONOMY_ROWS = 10_000
+#: Most misspelt ads that are sent to every task.
+MISSPELT_ADS = 1_000_000
 #: A full address up to the end of its host.
 _ADDRESS = r"(?s)^[\s\p{Z}]*[hH][tT][tT][pP][sS]?://([^/?#]*).*$"
 
@@ -25,8 +28,12 @@ def catalog_names(raw: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
 
 
 def with_catalog_ads(log: DataFrame, ad_catalog: DataFrame) -> DataFrame:
-    """The log with misspelt ads under their catalog names; only the few misspellings are joined to it."""
-    names = catalog_names(log.select("ad_id"), ad_catalog, "ad_id")
+    """The log with misspelt ads under their catalog names; only the few misspellings are joined to it.
+
+    They are sent to the log, which stays where it is: an ad with a large share of the
+    rows would otherwise fill one task.
+    """
+    names = checked_broadcast(catalog_names(log.select("ad_id"), ad_catalog, "ad_id"), MISSPELT_ADS)
     fixed = log.join(names, F.col("ad_id") == F.col("raw"), "left")
     return fixed.withColumn("ad_id", F.coalesce("name", "ad_id")).select(*log.columns)
 
@@ -61,8 +68,9 @@ def repaired_log(log: DataFrame, ad_catalog: DataFrame, segment_catalog: DataFra
     """One row per delivery of the log, with repaired names and its earliest ``ingest_time``.
 
     Rows equal in all other columns, NULL equal to NULL, are one delivery.
-    Repairing the result again changes nothing.
+    Repairing the result again changes nothing.  Few rows are repeated, so they are
+    dealt to tasks before they are compared: a task that reads the log keeps none.
     """
     named = with_catalog_segments(with_catalog_ads(log, ad_catalog), segment_catalog).withColumn("site_id", host_name("site_id"))
     delivery = [c for c in log.columns if c != "ingest_time"]
-    return named.groupBy(*delivery).agg(F.min("ingest_time").alias("ingest_time"))
+    return named.repartition("cookie_id", "event_time", "ad_id", "site_id").groupBy(*delivery).agg(F.min("ingest_time").alias("ingest_time"))
