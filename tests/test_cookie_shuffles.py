@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.plans import repair
+from reachlens.plans import cookies, repair
 from tests.fixtures import log_df
 
 
@@ -25,6 +25,12 @@ def _pairs_moved(df) -> list[str]:
     return re.findall(r"hashpartitioning\(cookie_id#\d+, segment#\d+", _plan(df))
 
 
+def test_profiles_move_rows_once(spark, log):
+    profiles = cookies.cookie_profiles(log, spark.createDataFrame([("a",)], "segment string"))
+    assert not _pairs_moved(profiles)
+    assert len(re.findall(r"Exchange hashpartitioning\(cookie_id", _plan(profiles))) == 1
+
+
 def test_repair_leaves_popular_ads_where_they_are(spark, log):
     catalog = spark.createDataFrame([("AD1 ",)], "ad_id string")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
