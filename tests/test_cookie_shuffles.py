@@ -31,6 +31,12 @@ def test_profiles_move_rows_once(spark, log):
     assert len(re.findall(r"Exchange hashpartitioning\(cookie_id", _plan(profiles))) == 1
 
 
+def test_cookie_sets_move_rows_once(log):
+    sets = cookies.lookalike_cookies(log, ["ad1"], [])
+    assert not _pairs_moved(sets)
+    assert len(re.findall(r"Exchange hashpartitioning\(cookie_id", _plan(sets))) == 1
+
+
 def test_repair_leaves_popular_ads_where_they_are(spark, log):
     catalog = spark.createDataFrame([("AD1 ",)], "ad_id string")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
