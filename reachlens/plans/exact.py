@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from reachlens.operators.filters import ads_or_sites
 from reachlens.operators.segments import cookie_segment_pairs
 from reachlens.plans import cookie_blocks
+from reachlens.plans.cookies import cookie_sets
 from reachlens.plans.requests import clean_requests
 from reachlens.util import string_array
 
@@ -35,10 +36,8 @@ def cookie_segment_sets(log: DataFrame) -> DataFrame:
     """``cookie_id, segment_set``: the sorted distinct segments of each cookie's rows.
 
     A set is bounded by the segment vocabulary, whatever the cookie's volume.
-    Distinct (cookie, segment) pairs come first: a hot cookie present in every
-    map task is then spread over its segments by the first shuffle, and the
-    set is built from at most one row per segment instead of one partial set
-    per map task.
+    Distinct (cookie, segment) pairs come first, so the set is built from at most
+    one row per segment.
     """
     pairs = cookie_segment_pairs(log)
     return pairs.groupBy("cookie_id").agg(F.array_sort(F.collect_set("segment")).alias("segment_set"))
@@ -89,7 +88,8 @@ def segment_composition(log: DataFrame, ads=None, sites=None) -> DataFrame:
 
     ``overlap = |A and S|``, ``share = overlap / |A|``, ``base_share = |S| / |T|``
     and ``index = 100 * share / base_share``, all exact.  ``|A|`` and ``|T|``
-    enter as scalar subqueries.
+    enter as scalar subqueries.  Each cookie's set knows whether the cookie is in
+    the audience, so the audience is not joined to it.
     """
     audience = (
         log.filter(ads_or_sites(ads, sites)).select("cookie_id")
@@ -97,10 +97,9 @@ def segment_composition(log: DataFrame, ads=None, sites=None) -> DataFrame:
     )
     a_size = audience.agg(F.count("*").alias("n")).scalar()
     t_size = log.filter(F.col("cookie_id").isNotNull()).agg(F.count_distinct("cookie_id")).scalar()
-    pairs = cookie_segment_pairs(log)
-    joined = pairs.join(audience.select("cookie_id", F.lit(1).alias("in_a")), "cookie_id", "left")
-    counts = joined.groupBy("segment").agg(
-        F.count("*").alias("segment_cookies"), F.count("in_a").cast("bigint").alias("overlap"))
+    members = cookie_sets(log, ads_or_sites(ads, sites)).select("in_audience", F.explode("segment_set").alias("segment"))
+    counts = members.groupBy("segment").agg(
+        F.count("*").alias("segment_cookies"), F.count_if("in_audience").cast("bigint").alias("overlap"))
     share = F.when(a_size > 0, F.col("overlap") / a_size)
     base = F.col("segment_cookies") / t_size
     return counts.select(

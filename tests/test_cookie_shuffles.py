@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.plans import cookies, repair
+from reachlens.plans import cookies, exact, repair
 from tests.fixtures import log_df
 
 
@@ -37,6 +37,10 @@ def test_cookie_sets_move_rows_once(log):
     assert len(re.findall(r"Exchange hashpartitioning\(cookie_id", _plan(sets))) == 1
 
 
+def test_composition_moves_no_pairs(log):
+    assert not _pairs_moved(exact.segment_composition(log, ["ad1"], []))
+
+
 def test_repair_leaves_popular_ads_where_they_are(spark, log):
     catalog = spark.createDataFrame([("AD1 ",)], "ad_id string")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
