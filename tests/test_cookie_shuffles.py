@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from reachlens.plans import cookies, exact, repair
+from reachlens.plans import bundles, cookies, exact, repair
 from tests.fixtures import log_df
 
 
@@ -51,3 +51,9 @@ def test_repair_leaves_popular_ads_where_they_are(spark, log):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {row["ad_id"] for row in named.collect()} == {"AD1 "}
+
+
+def test_frequent_sets_are_grown_once(log):
+    found = bundles.segment_bundles(cookies.lookalike_cookies(log, [], []).select("segment_set"), 0.5)
+    assert "ExistingRDD[items" not in _plan(found)
+    assert [row["segments"] for row in found.collect()] == [["a", "b"]]
