@@ -36,7 +36,7 @@ from reachlens.functions.sketches import (
     sketch_size,
 )
 from reachlens.operators.filters import ads_or_sites, any_segment, in_list
-from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, sketch_rollup
+from reachlens.operators.rollups import DEFAULT_FAN_IN, MEASURES, packed_rollup, sketch_rollup
 from reachlens.operators.segments import explode_segments
 from reachlens.util import string_array
 
@@ -135,7 +135,7 @@ def segment_sketches(log: DataFrame, lg_k: int = DEFAULT_LG_K,
     """Cookie sketch of every segment of the raw log (``segment, cookies_sketch``)."""
     rows = log.select("cookie_id", "segments")
     pairs = explode_segments(rows, ["cookie_id"])
-    return sketch_rollup(pairs, ["segment"], measures=(), lg_k=lg_k, fan_in=fan_in)
+    return packed_rollup(pairs, "segment", measures=(), lg_k=lg_k, fan_in=fan_in)
 
 
 def segments_intersection_raw(log: DataFrame, ads=None, sites=None, lg_k: int = DEFAULT_LG_K,

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from reachlens.functions.sketches import merge_sketches, sketch_size
 from reachlens.operators import rollups
 from reachlens.operators.segments import distinct_segments, explode_segments
 from reachlens.sources import rollup_store
-from tests.fixtures import edge_cases, rollup_rows
+from tests.fixtures import edge_cases, log_df, rollup_rows
 
 
 def _triples(df, key):
@@ -92,3 +93,26 @@ def test_groups_without_cookies_hold_the_empty_sketch(spark):
 
     rows = empty_sketch_rows(rollups.with_reach(rollups.activity_rollup(edge_cases(spark)))).collect()
     assert [(r["ad_id"], r["site_id"], r["is_empty"], r["reach"]) for r in rows] == [("b", "x", True, 0)]
+
+
+@pytest.mark.parametrize("groups_in_memory", ["128", "8", "2"])
+def test_many_segments_share_groups(spark, groups_in_memory):
+    """Sketches of more segments than Spark keeps in memory are built without sorting the rows of every list."""
+    names = [None, *(f"s{i}" for i in range(150))]
+    log = log_df(spark, [
+        ("ad", "x", None if i % 11 == 0 else f"c{i % 40}", None if i % 7 == 0 else i, 1, [names[i % 151], names[i * i % 151], names[i % 151]])
+        for i in range(400)
+    ]).repartition(3)
+    before = spark.conf.get(rollups.GROUPS_CONF)
+    spark.conf.set(rollups.GROUPS_CONF, groups_in_memory)
+    try:
+        built = rollups.segment_rollup(log)
+        plan = built._jdf.queryExecution().executedPlan().toString()
+        got = _triples(rollups.with_reach(built), ["segment"])
+        two_levels = _triples(rollups.with_reach(rollups.segment_rollup(log, fan_in=1)), ["segment"])
+    finally:
+        spark.conf.set(rollups.GROUPS_CONF, before)
+    # 151 segments are too many for groups of 32 that fit one in memory: there each is a group of its own
+    assert ("hashpartitioning(segment" in plan) == (groups_in_memory == "2")
+    assert got == two_levels == _triples(rollups.segment_rollup_exact(log), ["segment"])
+    assert len(got) == 151
