@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reachlens.functions.sketches import DEFAULT_LG_K
-from reachlens.operators.rollups import sketch_rollup, with_reach
+from reachlens.operators.rollups import packed_rollup, sketch_rollup, with_reach
 from reachlens.operators.segments import explode_segments
 from reachlens.plans.incremental import ACTIVITY, SEGMENTS, Rollup, merge_rollups
 from reachlens.sources import schemas, versioned
@@ -31,6 +31,8 @@ from reachlens.util import as_list
 
 BUCKETS = 64
 BUCKET = "cookie_bucket"
+#: Buckets of the stored log that one task reads, at most, when segments are rolled up.
+BUCKETS_READ = 8
 LOG = "log"
 _SCHEMAS = {LOG: schemas.IMPRESSION_LOG_TIMED, ACTIVITY.name: ACTIVITY.schema, SEGMENTS.name: SEGMENTS.schema}
 
@@ -75,16 +77,28 @@ def replaced_folders(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
-def _roll_up(log: DataFrame, rollup: Rollup, lg_k: int) -> DataFrame:
-    """The rollup of log rows by bucket and key."""
-    rows = explode_segments(log, [BUCKET, "cookie_id", "impressions", "clicks"]) if rollup is SEGMENTS else log
-    return sketch_rollup(rows, [BUCKET, *rollup.keys], lg_k=lg_k)
+def _roll_up(log: DataFrame, rollup: Rollup, buckets: Iterable[int], lg_k: int) -> DataFrame:
+    """The rollup of the stored log's rows by bucket and key.
+
+    Ads on sites are nearly as many as log rows, so their rows are not moved: one task
+    reads a bucket and rolls it up.  Take more buckets for a log of many hundred GB.
+    """
+    if rollup is SEGMENTS:
+        pairs = explode_segments(log, [BUCKET, "cookie_id", "impressions", "clicks"])
+        return packed_rollup(pairs, "segment", [BUCKET], lg_k=lg_k, share=BUCKETS_READ)
+    parts = [log.filter(F.col(BUCKET) == bucket).coalesce(1) for bucket in buckets]
+    # without the outer coalesce, which moves nothing, Spark sees single partitions and unites them in one task
+    return reduce(DataFrame.unionByName, [
+        sketch_rollup(part, [BUCKET, *rollup.keys], lg_k=lg_k, map_tasks=1).coalesce(2) for part in parts])
+
+
+def _write_dealt(rows: DataFrame, version: str, table: str) -> None:
+    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(version, table))
 
 
 def _write(rows: DataFrame, version: str, table: str) -> None:
     # one bucket may be much larger than others, as that of a very active cookie: it is split over several files
-    even = rows.hint("rebalance", F.col(BUCKET))
-    even.write.mode("errorifexists").partitionBy(BUCKET).parquet(os.path.join(version, table))
+    _write_dealt(rows.hint("rebalance", F.col(BUCKET)), version, table)
 
 
 def store_log(spark: SparkSession, log: DataFrame, path: str, buckets: int = BUCKETS, lg_k: int = DEFAULT_LG_K) -> None:
@@ -94,8 +108,8 @@ def store_log(spark: SparkSession, log: DataFrame, path: str, buckets: int = BUC
     version = versioned.new_version_path(path, 1)
     _write(log.select("*", _bucket(buckets)), version, LOG)
     stored = spark.read.schema(StructType([*_SCHEMAS[LOG].fields, StructField(BUCKET, IntegerType())])).parquet(os.path.join(version, LOG))
-    for rollup in (ACTIVITY, SEGMENTS):
-        _write(_roll_up(stored, rollup, lg_k), version, rollup.name)
+    _write_dealt(_roll_up(stored, ACTIVITY, range(buckets), lg_k), version, ACTIVITY.name)
+    _write(_roll_up(stored, SEGMENTS, range(buckets), lg_k), version, SEGMENTS.name)
     versioned.commit(spark, path, 1, f"{buckets} buckets", version, clock=buckets, extra=",".join(map(str, range(buckets))))
 
 
@@ -126,7 +140,7 @@ def erase_cookies(spark: SparkSession, path: str, cookies: Iterable[str] | None,
     for rollup in (ACTIVITY, SEGMENTS):
         touched = erased if rollup is ACTIVITY else explode_segments(erased, [BUCKET])
         touched = touched.select(BUCKET, *rollup.keys).distinct()
-        before, after = read_buckets(spark, path, rollup.name, changed), _roll_up(rest, rollup, lg_k)
+        before, after = read_buckets(spark, path, rollup.name, changed), _roll_up(rest, rollup, changed, lg_k)
         kept = before.join(touched, _same_key(before, touched, rollup.keys), "left_anti")
         anew = after.join(touched, _same_key(after, touched, rollup.keys), "left_semi")
         _write(kept.unionByName(anew), version, rollup.name)

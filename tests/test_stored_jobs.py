@@ -8,6 +8,7 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from reachlens import jobs
 from reachlens.functions.sketches import build_sketch, sketch_overlap
@@ -120,6 +121,15 @@ def test_erasure_can_be_repeated_and_lists_what_it_replaced(spark, tmp_path):
     assert tables(spark, path) == rest
 
 
+def test_buckets_are_rolled_up_where_they_are_read(spark, tmp_path):
+    erasure._write(log(spark, log_rows()).select("*", erasure._bucket(3)), str(tmp_path), "log")
+    stored = spark.read.parquet(str(tmp_path / "log"))
+    rolled = erasure._roll_up(stored, incremental.ACTIVITY, range(3), 11)
+    assert "Exchange" not in rolled._jdf.queryExecution().executedPlan().toString()
+    assert rolled.select(F.spark_partition_id()).distinct().count() == 3
+    assert rolled.count() == stored.select("cookie_bucket", "ad_id", "site_id").distinct().count()
+
+
 def test_everything_erased(spark, tmp_path):
     rows = [r for r in log_rows() if r[2] is not None]
     path = str(tmp_path / "log")
