@@ -9,7 +9,8 @@ Blocks share no cookie, so their counts add up.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,12 @@ def coded(values: pa.Array) -> tuple[np.ndarray, list]:
     return encoded.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64), encoded.dictionary.to_pylist()
 
 
+def plain_lists(lists: pa.Array) -> list[list]:
+    """The lists of a list column, without an Arrow array for each of them."""
+    values, ends = lists.flatten().to_pylist(), np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+    return [values[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class Block:
     """The cookies of a block by ad, by site and by segment."""
 
@@ -133,44 +140,81 @@ def measure_sums(log: pa.Table, req: pa.Table) -> pa.Table:
 
 
 def segment_counts(log: pa.Table, req: pa.Table) -> pa.Table:
-    """Cookies of every segment within the audiences, in two parts that add up.
+    """Cookies of every segment within the audiences, in parts that add up.
 
     A part is one row with its segments and their ``overlaps`` as lists, as most
     requests have a few cookies of many segments in every block.
     Rows without a ``request_id`` count the cookies of one ad or site, once for all
     requests whose ``kind`` and ``key`` name it; the others count the cookies that the
-    request's remaining ads and sites add.
+    request's remaining ads and sites add.  Where several of these requests share some
+    of the remaining ones too, the cookies that those add are counted once for all of them.
     """
     block = Block(log)
+    members = {(kind, key): cookies for kind, of_keys in (("ad", block.ads), ("site", block.sites)) for key, cookies in of_keys.items()}
+    held = np.zeros(block.size, bool)
+
+    def added(keys: Iterable[tuple[str, str]]) -> np.ndarray:
+        """Cookies of some ads and sites that are not held yet; from now on they are."""
+        new = [NONE]
+        for key in keys:
+            new.append(members[key][~held[members[key]]])
+            held[new[-1]] = True
+        return np.concatenate(new)
+
+    asking = defaultdict(list)
+    requests = zip(*(req[name].to_pylist() for name in ("request_id", "kind", "key")),
+                   *(plain_lists(column(req, name)) for name in ("ads", "sites")))
+    for request, *first, ads, sites in requests:
+        keys = [("ad", ad) for ad in ads] + [("site", site) for site in sites]
+        asking[tuple(first)].append((request, [key for key in keys if key in members and key != tuple(first)]))
+
+    def parts() -> Iterator[tuple[list[tuple], np.ndarray]]:
+        """Cookies to be counted, and the ``request_id, kind, key`` of all rows that they are counted for."""
+        for first, requests in asking.items():
+            of_first = added([first] if first in members else [])
+            yield [(None, *first)], of_first
+            listed = Counter(key for _, keys in requests for key in keys)
+            sharing = defaultdict(list)
+            for request, keys in requests:
+                sharing[frozenset(key for key in keys if listed[key] > 1)].append(((request, "request", str(request)), keys))
+            for shared, owners in sharing.items():
+                of_shared = added(shared if len(owners) > 1 else [])
+                yield [owner for owner, _ in owners], of_shared
+                for owner, keys in owners:
+                    of_owner = added(keys)
+                    yield [owner], of_owner
+                    held[of_owner] = False
+                held[of_shared] = False
+            held[of_first] = False
+
     starts, codes, names = block.cookie_segments()
-    owners, found = [], []
-
-    def add(owner: tuple, cookies: np.ndarray) -> None:
-        first, lengths = starts[cookies], starts[cookies + 1] - starts[cookies]
-        ends = np.cumsum(lengths)
-        if len(ends) and ends[-1]:
-            of_cookies = codes[np.repeat(first - (ends - lengths), lengths) + np.arange(ends[-1])]
-            segments, times = np.unique(of_cookies, return_counts=True) if len(of_cookies) < len(names) else (
-                np.arange(len(names)), np.bincount(of_cookies, minlength=len(names)))
-            owners.append(owner)
-            found.append((segments[times > 0], times[times > 0]))
-
-    firsts = set()
-    for request, ads, sites, kind, key in zip(*(req[n].to_pylist() for n in ("request_id", "ads", "sites", "kind", "key"))):
-        first = (block.ads if kind == "ad" else block.sites).get(key, NONE)
-        if (kind, key) not in firsts:
-            firsts.add((kind, key))
-            add((None, kind, key), first)
-        others = [part for part in block.audience(ads, sites) if part is not first]
-        if others:
-            cookies = np.unique(np.concatenate(others))
-            held = np.zeros(block.size, bool)
-            held[first] = True
-            add((request, "request", str(request)), cookies[~held[cookies]])
-    of_owner = [pa.array([owner[i] for owner in owners], kind) for i, kind in enumerate(
-        (req.schema.field("request_id").type, pa.string(), pa.string()))]
-    ends = pa.array(np.cumsum([0, *(len(segments) for segments, _ in found)]), pa.int32())
-    segments, times = (np.concatenate([NONE, *(part[i] for part in found)]) for i in range(2))
-    lists = (pa.array(names, pa.string()).take(pa.array(segments)), pa.array(times, pa.int32()))
-    return pa.table([*of_owner, *(pa.ListArray.from_arrays(ends, values) for values in lists)],
-                    ["request_id", "kind", "key", "segments", "overlaps"])
+    schema = pa.schema([("request_id", req.schema.field("request_id").type), ("kind", pa.string()), ("key", pa.string()),
+                        ("segments", pa.list_(pa.string())), ("overlaps", pa.list_(pa.int32()))])
+    tables, waiting, size = [], [], 0
+    for owners, cookies in parts():
+        if len(cookies):
+            waiting.append((owners, cookies))
+            size += len(cookies) + int((starts[cookies + 1] - starts[cookies]).sum())
+            if size >= block.size + len(codes):  # about as much at once as the block has itself
+                tables.append(segment_lists(waiting, starts, codes, names, schema))
+                waiting, size = [], 0
+    return pa.concat_tables([*tables, segment_lists(waiting, starts, codes, names, schema)])
+
+
+def segment_lists(parts: list[tuple[list[tuple], np.ndarray]], starts: np.ndarray, codes: np.ndarray, names: list,
+                  schema: pa.Schema) -> pa.Table:
+    """A row for every owner of each part that has segments: how many of the part's cookies carry each."""
+    cookies = np.concatenate([NONE, *(cookies for _, cookies in parts)])
+    first, lengths = starts[cookies], starts[cookies + 1] - starts[cookies]
+    ends = np.cumsum(lengths)
+    segments = codes[np.repeat(first - (ends - lengths), lengths) + np.arange(lengths.sum())]
+    part = np.repeat(np.repeat(np.arange(len(parts)), [len(cookies) for _, cookies in parts]), lengths)
+    found, times = np.unique(part * len(names) + segments, return_counts=True)
+    part, segments = np.divmod(found, max(len(names), 1))
+    ends = pa.array(np.searchsorted(part, np.arange(len(parts) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, values) for values in (
+        pa.array(names, pa.string()).take(pa.array(segments)), pa.array(times, pa.int32()))]
+    owned = [(i, owner) for i in np.unique(part) for owner in parts[i][0]]
+    rows = pa.array([i for i, _ in owned], pa.int64())
+    return pa.table([*(pa.array([owner[c] for _, owner in owned], schema.types[c]) for c in range(3)),
+                     *(values.take(rows) for values in lists)], schema=schema)

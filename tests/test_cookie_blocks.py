@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from reachlens.plans import cookie_blocks, exact, requests
@@ -52,6 +53,38 @@ def test_segments_of_blocks_add_up(spark, rows, asked):
     assert {tuple(row) for row in exact.top_segments_per_request(asked, log_df(spark, rows), 3).collect()} == want
 
 
+def _segment_counts(spark, rows, asked):
+    names = ["request_id", "ads", "sites", "kind", "key"]
+    return cookie_blocks.segment_counts(log_df(spark, rows).toArrow(), pa.table([pa.array(c, t) for c, t in zip(zip(*asked), (
+        pa.int64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.string(), pa.string()))], names))
+
+
+def test_cookies_shared_by_requests_are_counted_once(spark, monkeypatch):
+    rows = [("usual", "s", f"c{n}", 1, 0, ["a"]) for n in range(50)] + [("x", "large", f"c{n}", 1, 0, ["a", "b"]) for n in range(40, 140)]
+    taken = []
+    lists = cookie_blocks.segment_lists
+    monkeypatch.setattr(cookie_blocks, "segment_lists", lambda parts, *rest: taken.extend(parts) or lists(parts, *rest))
+    found = _segment_counts(spark, rows, [(n, ["usual", f"ad{n}"], ["large"], "ad", "usual") for n in range(30)]).to_pylist()
+    assert sum(len(cookies) for _, cookies in taken) == 140
+    assert sorted((row["request_id"], *row["segments"], *row["overlaps"]) for row in found if row["request_id"] is not None) == [
+        (n, "a", "b", 90, 90) for n in range(30)]
+
+
+def test_rows_of_a_repeated_request_each_add_their_cookies(spark):
+    rows = [("usual", None, "c1", 1, 0, ["a"]), ("x", "s", "c2", 1, 0, ["a", None]), ("y", "s", "", 1, 0, ["b"]), ("x", "s", "c3", 1, 0, None)]
+    found = _segment_counts(spark, rows * 2, [(1, ["usual", "x"], [], "ad", "usual")] * 2 + [(1, ["y"], ["none"], "ad", "usual")])
+    counts = Counter()
+    for row in found.to_pylist():
+        counts.update({(row["request_id"], s): n for s, n in zip(row["segments"], row["overlaps"])})
+    assert counts == {(None, "a"): 1, (1, "a"): 2, (1, "b"): 1}
+
+
+def test_requests_without_cookies_or_segments_count_nothing(spark):
+    asked = [(1, ["x"], [], "ad", "x"), (2, ["none"], ["s"], "ad", "none")]
+    assert _segment_counts(spark, [("x", "s", "c1", 1, 0, None), ("x", "s", "c2", 1, 0, [None])], asked).num_rows == 0
+    assert _segment_counts(spark, [], asked).num_rows == 0
+
+
 def test_measures_of_blocks_add_up(spark, rows, asked):
     rows = rows + [("ad1", "large", None, 5, None, ["s1", "s4"]), ("ad1", "large", "c1", None, 3, ["s0"])] * 2
     want = set()
