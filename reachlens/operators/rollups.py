segment_reach_exact: deal rows by cookie before taking their lists apart

Symptom: Tasks that read the log spill to disk while they collapse pairs of a segment and a cookie.
Evidence: Most such pairs are new to a task, so it held a row for each of them: up to 638 MB a task and 1,105 MB spilled on 25 million log rows.
Fix: Rows are dealt by cookie first, about 200,000 to a task, and their lists taken apart there. Rows of very busy cookies, or of none, are still summed where they are read, so that no task gets them all.
Effect: at 1 GB of input CPU 895 -> 359 s, shuffle 3.34 -> 2.46 GB, spill 3.13 -> 0.00 GB, read 0.58 -> 1.60 GB, longest task 61 -> 5 s, peak JVM execution memory of a task 671 -> 135 MB; at 6 GB of input CPU 4735 -> 1365 s, shuffle 21.51 -> 14.40 GB, spill 20.39 -> 0.00 GB, read 3.47 -> 9.62 GB, longest task 79 -> 7 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 802 -> 391 s, shuffle 3.32 -> 2.46 GB, spill 3.11 -> 0.00 GB, read 0.58 -> 1.60 GB, longest task 54 -> 8 s, peak JVM execution memory of a task 671 -> 135 MB.

@@ -44,7 +44,7 @@ from reachlens.functions.sketches import (
     sketch_size,
 )
 from reachlens.operators.partitioning import input_partitions, spread
-from reachlens.operators.segments import explode_segments
+from reachlens.operators.segments import TASK_ROWS, explode_segments, is_busy
 from reachlens.util import as_column
 
 MEASURES = ("impressions", "clicks")
@@ -217,8 +217,17 @@ def activity_rollup_exact(log: DataFrame) -> DataFrame:
 
 
 def segment_rollup_exact(log: DataFrame) -> DataFrame:
-    """Exact counterpart of the segment rollup: ``segment, reach, impressions, clicks``."""
-    return exact_rollup(explode_segments(log, ["cookie_id", *MEASURES]), ["segment"])
+    """Exact counterpart of the segment rollup: ``segment, reach, impressions, clicks``.
+
+    Nearly every pair of a cookie and a segment is new to a task that reads the log, so
+    it would hold one row for each.  Rows are dealt by cookie before their lists are
+    taken apart, to as many tasks as the log needs.  Busy cookies' rows stay where they
+    are; as both parts share no cookie, their counts add up.
+    """
+    rows, busy = log.select("cookie_id", *MEASURES, "segments"), is_busy(log)
+    dealt = rows.filter(~busy).repartition(log.count() // TASK_ROWS + 1, "cookie_id")
+    parts = [exact_rollup(explode_segments(part, ["cookie_id", *MEASURES]), ["segment"]) for part in (rows.filter(busy), dealt)]
+    return parts[0].unionAll(parts[1]).groupBy("segment").agg(*[F.sum(c).alias(c) for c in ("reach", *MEASURES)])
 
 
 def ad_rollup_exact(log: DataFrame) -> DataFrame:

@@ -7,11 +7,15 @@ for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 SCALAR_COLUMNS = ["ad_id", "site_id", "cookie_id", "impressions", "clicks"]
+#: Log rows dealt to one task, on average, where a task holds all (cookie, segment) pairs of its rows.
+TASK_ROWS = 200_000
+#: Share of the log's rows from which a cookie is too busy for one task.
+BUSY_SHARE = 0.002
 
 
 def explode_segments(log: DataFrame, columns=SCALAR_COLUMNS) -> DataFrame:
@@ -30,6 +34,17 @@ def distinct_segments(log: DataFrame) -> DataFrame:
     return log.select(F.explode("segments").alias("segment")).distinct()
 
 
+def is_busy(log: DataFrame) -> Column:
+    """Whether a row has no cookie or one with a large share of the log's rows (``BUSY_SHARE``).
+
+    There are at most ``1 / BUSY_SHARE`` such cookies, found in a pass over ``cookie_id``
+    alone.  All their (cookie, segment) pairs fit in memory, so their rows are best
+    aggregated in the tasks that read them; the others' are best dealt by cookie first.
+    """
+    busy = log.stat.freqItems(["cookie_id"], BUSY_SHARE).first()[0]
+    return F.col("cookie_id").isNull() | F.coalesce(F.col("cookie_id").isin([c for c in busy if c is not None]), F.lit(False))
+
+
 def rows_by_cookie(rows: DataFrame) -> DataFrame:
     """The rows that have a cookie, dealt to tasks by cookie before their lists are taken apart.
 

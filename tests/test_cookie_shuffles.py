@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reachlens.operators import rollups, segments
 from reachlens.plans import bundles, cookies, exact, repair
 from tests.fixtures import log_df
 
@@ -57,3 +58,39 @@ def test_frequent_sets_are_grown_once(log):
     found = bundles.segment_bundles(cookies.lookalike_cookies(log, [], []).select("segment_set"), 0.5)
     assert "ExistingRDD[items" not in _plan(found)
     assert [row["segments"] for row in found.collect()] == [["a", "b"]]
+
+
+@pytest.fixture
+def crowd(spark):
+    """A thousand cookies with two rows each, a busy one, empty and missing ones, and odd lists and measures."""
+    rows = [("ad", "s", f"c{n % 1000}", n, None, [f"s{n % 7}", f"s{n % 3}", None][:n % 5]) for n in range(2000)]
+    rows += [("ad", "s", cookie, 1, 2, ["s1", "s1", "s9"]) for cookie in ["busy"] * 300 + [None] * 200 + [""]]
+    return rows + [("ad", "s", "c1", None, None, ["unmeasured"]), ("ad", "s", "c1", 5, 5, None), rows[7], rows[7]]
+
+
+def test_exact_segment_reach_holds_no_pairs_where_the_log_is_read(spark, crowd, monkeypatch):
+    monkeypatch.setattr(rollups, "TASK_ROWS", 500)
+    plan = _plan(rollups.segment_rollup_exact(log_df(spark, crowd)))
+    assert re.search(r"Exchange hashpartitioning\(cookie_id#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    pairs = re.findall(r"Exchange hashpartitioning\(segment#\d+, cookie_id#\d+", plan)
+    assert len(pairs) == 1  # of busy cookies
+
+
+def test_exact_segment_reach_of_busy_and_other_cookies_adds_up(spark, crowd, monkeypatch):
+    monkeypatch.setattr(rollups, "TASK_ROWS", 500)
+    log = log_df(spark, crowd)
+    busy = {row[0] for row in log.filter(segments.is_busy(log)).select("cookie_id").distinct().collect()}
+    assert {None, "busy"} <= busy and len(busy) < 600
+    want = {}
+    for _, _, cookie, impressions, clicks, listed in crowd:
+        for segment in listed or []:
+            of_segment = want.setdefault(segment, (set(), [], []))
+            of_segment[0].update({cookie} - {None})
+            of_segment[1].extend([impressions] if impressions is not None else [])
+            of_segment[2].extend([clicks] if clicks is not None else [])
+    assert {tuple(row) for row in rollups.segment_rollup_exact(log).collect()} == {
+        (segment, len(cookies), *(sum(m) if m else None for m in measures)) for segment, (cookies, *measures) in want.items()}
+
+
+def test_exact_segment_reach_of_an_empty_log(spark):
+    assert rollups.segment_rollup_exact(log_df(spark, [])).collect() == []
