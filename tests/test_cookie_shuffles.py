@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
@@ -94,3 +95,27 @@ def test_exact_segment_reach_of_busy_and_other_cookies_adds_up(spark, crowd, mon
 
 def test_exact_segment_reach_of_an_empty_log(spark):
     assert rollups.segment_rollup_exact(log_df(spark, [])).collect() == []
+
+
+def test_lifts_move_to_the_cookies(spark, crowd):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(cookies.lookalike_scores(cookies.lookalike_cookies(log_df(spark, crowd), ["ad2"], ["s2"]).union(
+            spark.createDataFrame([("c", True, ["s1"])], "cookie_id string, in_audience boolean, segment_set array<string>"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"BroadcastHashJoin \[segment#\d+\], \[segment#\d+\]", plan)
+    assert not re.search(r"hashpartitioning\(segment", plan)
+
+
+@pytest.mark.parametrize("few", [100, 1])
+def test_lookalike_scores_of_odd_rows(spark, monkeypatch, few):
+    monkeypatch.setattr(cookies, "CATALOG_ROWS", few)
+    rows = [("a", "s", "c1", 1, 0, ["x", "y", "x", None]), ("b", None, "c1", 1, 0, ["z"]), ("a", "s", "", 1, 0, []), ("b", "s", "c2", 1, 0, ["x", "z"]),
+            (None, "s", "c3", 1, 0, ["z"]), ("b", "s", "c3", 1, 0, ["x"]), ("b", "s", "c4", 1, 0, None), ("a", "s", None, 1, 0, ["y"]), ("b", "s", "c5", 1, 0, [None, ""])]
+    found = cookies.lookalike_scores(cookies.lookalike_cookies(log_df(spark, rows * 2), ["a"], None)).collect()
+    lift = lambda a, t: ((a + 1) / (2 + 1)) / ((t + 1) / (6 + 1))
+    score = math.sqrt(lift(1, 3) * lift(1, 3))
+    assert {row["cookie_id"]: (row["segment_count"], pytest.approx(row["score"])) for row in found} == {
+        "c2": (2, score), "c3": (2, score), "c5": (1, lift(0, 1))} and len(found) == 3
